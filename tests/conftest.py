@@ -3,6 +3,7 @@ DuckDB connection with every table registered as a view."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -91,16 +92,17 @@ def _norm_value(v):
         return None
     if v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (pd.Timestamp, np.datetime64, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ("ts", ts.value)
     if isinstance(v, np.generic):
         v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
