@@ -92,7 +92,7 @@ def _norm_value(v):
         return None
     if v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, (pd.Timestamp, np.datetime64, datetime.datetime)):
+    if isinstance(v, (pd.Timestamp, np.datetime64, datetime.date)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
