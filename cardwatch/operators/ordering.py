@@ -52,22 +52,22 @@ def running_totals(
     ranged = reliable_checkpoint(ranged)
 
     totals = ranged.groupBy(*group_cols, PART).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(c).alias(f"_s_{c}") for c in sum_cols],
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in sum_cols],
     )
     before = Window.partitionBy(*group_cols).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group_cols,
         PART,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
-        *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in sum_cols],
     )
     joined = join_small(ranged, offsets, [*group_cols, PART])
     local = Window.partitionBy(*group_cols, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined.select(
         *[F.col(c) for c in df.columns],
-        (F.col("_off_n") + F.row_number().over(Window.partitionBy(*group_cols, PART).orderBy(*order))).alias(rank_col),
-        *[(F.col(f"_off_{c}") + F.sum(c).over(local)).alias(f"{c}{suffix}") for c in sum_cols],
+        (F.col("_rows_before") + F.row_number().over(Window.partitionBy(*group_cols, PART).orderBy(*order))).alias(rank_col),
+        *[(F.col(f"_before_{c}") + F.sum(c).over(local)).alias(f"{c}{suffix}") for c in sum_cols],
     )
     return out
 
