@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.features import confidence_band
+from cardwatch.functions.text import fixed_decimals
 from cardwatch.operators.ordering import running_totals
+from cardwatch.runtime import ship_package
 
 # The threshold grid: 80 values 0.1 + i * ((0.1 + 0.01) - 0.1), i = 0..79,
 # in double precision (so t_46 is 0.5599999999999997).
@@ -316,12 +318,13 @@ MIN_RECALL = 0.75
 def version_tag(auc: Column) -> Column:
     """'auc' and the AUC to four decimals without the dot (0.99867 gives
     'auc09987')."""
-    return F.concat(F.lit("auc"), F.regexp_replace(F.format_string("%.4f", F.round(auc, 4)), r"\.", ""))
+    return F.concat(F.lit("auc"), F.regexp_replace(fixed_decimals(auc, 4), r"\.", ""))
 
 
 def release_gate(df: DataFrame, by=("model_version",), min_auc: float = MIN_AUC, min_recall: float = MIN_RECALL) -> DataFrame:
     """DEPLOY when ROC AUC and recall at 0.5 meet the floors, with reasons and
     a version tag ('SKIPPED' when held)."""
+    ship_package(df.sparkSession)
     auc = roc_auc(df, by)
     cm = classification_metrics(df, 0.5, by).select(*by, "recall")
     j = auc.join(cm, list(by))
