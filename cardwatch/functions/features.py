@@ -95,6 +95,33 @@ def row_stats(columns: list[str], prefix: str = "v") -> dict[str, Column]:
     }
 
 
+def with_row_stats(df: DataFrame, columns: list[str], prefix: str = "v") -> DataFrame:
+    """Add the :func:`row_stats` columns in stages (values, then sums, then
+    spread), so each stage stays small enough for whole-stage code
+    generation instead of one expression repeating the value array."""
+    arr = _values(columns)
+    staged = df.select("*", arr.alias("_arr")).select(
+        "*", F.filter("_arr", lambda x: x.isNotNull()).alias("_vals")
+    )
+    n = F.size("_vals")
+    staged = staged.select(
+        "*",
+        n.alias("_n"),
+        F.when(n > 0, F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + x) / n).alias(f"{prefix}_mean"),
+    )
+    mean = F.col(f"{prefix}_mean")
+    sq = F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    out = staged.select(
+        "*",
+        F.when(F.col("_n") > 1, F.sqrt(sq / (F.col("_n") - 1))).alias(f"{prefix}_std"),
+        F.array_max("_vals").alias(f"{prefix}_max"),
+        F.array_min("_vals").alias(f"{prefix}_min"),
+        (F.size("_arr") - F.col("_n")).cast("int").alias(f"{prefix}_missing"),
+        F.size(F.filter("_arr", lambda x: x.isNull() | (x != 0))).cast("int").alias(f"{prefix}_nonzero"),
+    )
+    return out.drop("_arr", "_vals", "_n")
+
+
 def row_range(columns: list[str], prefix: str = "D") -> dict[str, Column]:
     """Spread (max - min) and mean of the non-null values of a family."""
     vals = F.filter(_values(columns), lambda x: x.isNotNull())

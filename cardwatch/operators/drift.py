@@ -287,3 +287,51 @@ def stress_perturb(df: DataFrame, columns: Sequence[str], seed: int = 42, scale:
         cols.append(F.when(F.col(c).isNotNull(), F.col(c) + noise).alias(c))
     amt = F.when(F.col("isFraud") == 1, F.col("TransactionAmt") * F.lit(float(fraud_factor))).otherwise(F.col("TransactionAmt"))
     return df.select("TransactionID", amt.alias("TransactionAmt"), *cols)
+
+
+def psi_shared_range(df: DataFrame, features: Sequence[str], side_col: str, baseline: str = "baseline", bins: int = PSI_BINS) -> DataFrame:
+    """PSI per feature when both sides come from one table (for example two
+    eras), so each feature has a single combined range.
+
+    One aggregate finds every feature's range and side counts; the bin edges
+    then become literals, every value is binned inside the scan and only
+    ``features x bins`` counts are shuffled.
+    """
+    spark = df.sparkSession
+    is_b = F.col(side_col) == baseline
+    vals = {f: F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")) for f in features}
+    aggs = []
+    for i, f in enumerate(features):
+        v = vals[f]
+        aggs += [
+            F.min(v).alias(f"lo{i}"),
+            F.max(v).alias(f"hi{i}"),
+            F.count(F.when(is_b, v)).alias(f"nb{i}"),
+            F.count(F.when(~is_b, v)).alias(f"nc{i}"),
+        ]
+    r = df.agg(*aggs).first()  # one row: four numbers per feature
+    binned = []
+    stats = []
+    for i, f in enumerate(features):
+        lo, hi, nb, nc = r[f"lo{i}"], r[f"hi{i}"], r[f"nb{i}"], r[f"nc{i}"]
+        stats.append((f, int(nb), int(nc), lo, hi))
+        v = vals[f]
+        if lo is None or lo == hi:
+            b = F.lit(0)
+        else:
+            step = (hi - lo) / float(bins)
+            b = sum((F.when(F.lit(lo + k * step) <= v, 1).otherwise(0) for k in range(1, bins)), F.lit(0))
+        binned.append(F.when(v.isNotNull(), b).alias(f))
+    long = df.select(side_col, *binned).unpivot([side_col], list(features), "feature", "bin").where(F.col("bin").isNotNull())
+    counts = long.groupBy("feature", "bin").agg(F.count_if(is_b).alias("cb"), F.count_if(~is_b).alias("cc"))
+    meta = spark.createDataFrame(stats, "feature string, n_baseline bigint, n_current bigint, lo double, hi double")
+    full = meta.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = full.join(counts, ["feature", "bin"], "left")
+    e = F.coalesce(F.col("cb"), F.lit(0)).cast("double") / F.col("n_baseline").cast("double") + F.lit(PSI_EPS)
+    a = F.coalesce(F.col("cc"), F.lit(0)).cast("double") / F.col("n_current").cast("double") + F.lit(PSI_EPS)
+    both = (F.col("n_baseline") > 0) & (F.col("n_current") > 0)
+    terms = full.where(both).select("feature", ((a - e) * F.log(a / e)).alias("t"))
+    psi = terms.groupBy("feature").agg(F.sum("t").alias("_psi"))
+    out = meta.join(psi, "feature", "left")
+    value = F.when(~both, F.lit(None).cast("double")).when(F.col("lo") == F.col("hi"), F.lit(0.0)).otherwise(F.col("_psi"))
+    return out.select("feature", "n_baseline", "n_current", value.alias("psi"))

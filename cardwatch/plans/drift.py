@@ -39,10 +39,7 @@ def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _psi_between_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     txn = transactions(spark, data_dir)
     features = dr.numeric_features(txn, ERA_EXCLUDE)
-    values = dr.long_form(era_split_op(txn), features, keep=["era"])
-    base = values.where(F.col("era") == "baseline").select("feature", "value")
-    cur = values.where(F.col("era") == "current").select("feature", "value")
-    return dr.psi_by_group(base, cur, _features_frame(spark, features), [])
+    return dr.psi_shared_range(era_split_op(txn), features, "era", "baseline")
 
 
 def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
