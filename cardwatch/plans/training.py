@@ -46,3 +46,23 @@ def gbt_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_light(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second boosted-tree preset (depth 5, 20 rows per leaf, all rows)."""
     return _scored(spark, data_dir, lambda: tr.gbt_preset(light=True))
+
+
+def forest_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest importance of every model input on the train split
+    (200 trees, depth 8, classes weighted ``n / (2 * n_class)``); inputs at
+    or above the median importance are selected."""
+    import statistics
+
+    table, names = _features(spark, data_dir)
+    train = table.where((F.col("split") == "train") & F.col("isFraud").isNotNull()).cache()
+    counts = {r["isFraud"]: r["count"] for r in train.groupBy("isFraud").count().collect()}
+    n = sum(counts.values())
+    weight = F.lit(1.0)
+    for cls, c in counts.items():
+        weight = F.when(F.col("isFraud") == cls, F.lit(n / (2.0 * c))).otherwise(weight)
+    model = tr.fit_classifier(train.withColumn("weight", weight), names, tr.forest_preset())
+    imp = model.stages[-1].featureImportances.toArray().tolist()  # one value per input
+    cut = statistics.median(imp) if imp else 0.0
+    rows = [(f, float(v), bool(v >= cut)) for f, v in zip(names, imp)]
+    return spark.createDataFrame(rows, "feature string, importance double, selected boolean")
