@@ -1,0 +1,23 @@
+"""Tables written between steps to the folder that all executors share."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+
+from cardwatch.runtime import checkpoint_dir
+
+
+def new_folder(df: DataFrame, name: str) -> str:
+    """Path of a folder that does not exist yet, below ``spark.checkpoint.dir``."""
+    return f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet and read it back. Later steps then start
+    from the files, also when an executor is lost; ``checkpoint()`` would
+    compute the rows twice."""
+    path = new_folder(df, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
