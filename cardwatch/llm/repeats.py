@@ -30,8 +30,9 @@ LENGTH = 100
 PART = 32
 SLICE_BYTES = 250_000
 SHARD_RUNS = 15_000
-MERGE_ROWS = 500_000
-FILTER_BITS = 1 << 28
+MERGE_ROWS = 100_000
+NO_ID = -(1 << 63)
+FILTER_BITS, FILTER_PART = 1 << 28, 1 << 20
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -198,12 +199,17 @@ def _shared_names(docs: DataFrame, length: int) -> np.ndarray:
                 found, n = np.unique(np.concatenate([runs["name"], runs["name"][runs["loops"]]]).view(np.int64), return_counts=True)
                 yield pd.DataFrame({"name": found, "n": n})
 
-    shared = docs.mapInPandas(names, "name long, n int").groupBy("name").agg(F.sum("n").alias("n")).where("n > 1")
-    bit = F.col("name").bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = shared.select(F.shiftright(bit, 6).cast("int").alias("word"), F.expr("shiftleft(1L, cast(name & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    found = np.zeros(FILTER_BITS // 64, np.int64)
-    found[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return found
+    def bits(frame: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(FILTER_PART, np.uint8)
+        found[frame["name"].to_numpy() & (FILTER_PART - 1)] = 1
+        return pd.DataFrame({"part": [(int(frame["name"].iloc[0]) & (FILTER_BITS - 1)) // FILTER_PART], "bits": [np.packbits(found).tobytes()]})
+
+    shared = docs.mapInPandas(names, "name long, n int").groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select("name")
+    parts = shared.groupBy(F.col("name").bitwiseAND(F.lit(FILTER_BITS - FILTER_PART))).applyInPandas(bits, "part int, bits binary")
+    found = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
+    for row in parts.toLocalIterator():
+        found[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
 
 
 def _contested(firsts: DataFrame, texts: DataFrame, length: int, shard_runs: int) -> DataFrame:
@@ -211,7 +217,8 @@ def _contested(firsts: DataFrame, texts: DataFrame, length: int, shard_runs: int
     n`` of those that also start earlier."""
     names = firsts.groupBy("name").agg(F.count(F.lit(1)).alias("runs"), F.max("loops").alias("loops")).where("runs > 1 or loops")
     runs = stored(firsts.join(names.select("name", "runs"), "name"), "contested")
-    shards = max(1, -(-runs.count() // shard_runs))
+    total, strings = runs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("runs") > shard_runs, F.col("n"))), F.lit(0))).first()
+    shards, merges = max(1, -(-total // shard_runs)), max(1, -(-(strings + total) // MERGE_ROWS))
     parts = F.ceil(F.col("runs") / shard_runs)
     runs = runs.withColumn("shard", F.pmod(F.xxhash64("name", F.when(parts > 1, F.pmod(F.xxhash64("doc_id", "start"), parts))), F.lit(shards))).withColumn("split", parts > 1)
     wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "name", "shard", "split")).alias("runs"))
@@ -233,18 +240,21 @@ def _contested(firsts: DataFrame, texts: DataFrame, length: int, shard_runs: int
         return out.astype({"name": "Int64", "string": "Int64"})
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["string", "name", "doc_id", "start"])
-        keys = np.empty(len(frame), [("string", np.int64), ("name", np.int64)])
-        keys["string"], keys["name"] = frame["string"], frame["name"]
-        number = np.cumsum(np.concatenate(([0], keys[1:] != keys[:-1])))
-        return frame.loc[np.searchsorted(number, number) < np.arange(len(frame)), ["doc_id", "start", "n"]]
+        known, frame = frame[frame["name"].isna()], frame[frame["name"].notna()].sort_values(["string", "name", "doc_id", "start"])
+        keys = frame[["string", "name"]].to_numpy(np.int64)
+        number = np.cumsum(np.append(0, (keys[1:] != keys[:-1]).any(axis=1)))[: len(keys)]
+        later = np.searchsorted(number, number) < np.arange(len(number))
+        return pd.concat([known, frame[later]])[["doc_id", "start", "n"]]
 
     pieces = texts.join(wanted, "doc_id").mapInPandas(cut, "doc_id long, start int, n int, name long, shard long, split boolean, part binary")
-    found = stored(pieces.groupBy("shard").applyInPandas(compare, "doc_id long, start int, n int, name long, string long"), "strings")
-    open_strings = found.where("name is not null")
-    merges = max(1, -(-open_strings.count() // MERGE_ROWS))
-    merged = open_strings.groupBy(F.pmod("string", F.lit(merges))).applyInPandas(merge, "doc_id long, start int, n int")
-    return found.where("name is null").select("doc_id", "start", "n").unionByName(merged)
+    found = pieces.groupBy("shard").applyInPandas(compare, "doc_id long, start int, n int, name long, string long")
+    return found.groupBy(F.pmod(F.coalesce("string", F.xxhash64("doc_id")), F.lit(merges))).applyInPandas(merge, "doc_id long, start int, n int")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts by an id that is never null. Joins on it need no filter of their own,
+    so that all of them read the same shuffled texts."""
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, shard_runs: int = SHARD_RUNS) -> DataFrame:
@@ -254,25 +264,25 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_runs: int = SHARD_
     texts take no part."""
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    shared = spark.sparkContext.broadcast(_shared_names(texts, length))
+    known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    shared = spark.sparkContext.broadcast(_shared_names(known, length))
 
     def runs(frames):
         known = shared.value
         for frame in frames:
             for doc_ids, part in _slices(frame):
                 found = find_runs(part, length)
-                low = found["name"] & np.uint64(FILTER_BITS - 1)
-                keep = (known[(low >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (low & np.uint64(63))) & np.uint64(1) > 0
+                low = (found["name"] & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                keep = known[low >> 3] >> (7 - (low & 7)) & 1 > 0
                 found = {k: v[keep] for k, v in found.items()}
                 yield pd.DataFrame({"name": found["name"].view(np.int64), "content": found["content"].view(np.int64), "doc_id": doc_ids[found["text"]], "start": found["start"], "n": found["n"], "loops": found["loops"]})
 
-    copies = stored(texts.mapInPandas(runs, "name long, content long, doc_id long, start int, n int, loops boolean"), "runs")
+    copies = stored(known.mapInPandas(runs, "name long, content long, doc_id long, start int, n int, loops boolean"), "runs")
     firsts = copies.groupBy("name", "content").agg(F.min(F.struct("doc_id", "start", "n", "loops")).alias("first"))
     firsts = stored(firsts.select("name", "content", "first.*"), "firsts")
     earlier = firsts.select("name", "content", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start"))
     later = copies.join(earlier, ["name", "content"]).where("doc_id <> first_doc or start <> first_start").select("doc_id", "start", "n")
-    return later.unionByName(_contested(firsts.drop("content"), texts, length, shard_runs))
+    return later.unionByName(_contested(firsts.drop("content"), _keyed(docs), length, shard_runs))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, shard_runs: int = SHARD_RUNS) -> DataFrame:
@@ -295,4 +305,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, shard_runs: int = SHAR
             rows.append((len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return docs.select("doc_id", "text").join(found, "doc_id", "left").select("doc_id", keep("text", "starts", "sizes").alias("r")).select("doc_id", "r.*")
+    joined = _keyed(docs).join(found, "doc_id", "left")
+    return joined.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), keep("text", "starts", "sizes").alias("r")).select("doc_id", "r.*")
