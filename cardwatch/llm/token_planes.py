@@ -135,7 +135,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     the document), ``n_tokens`` and ``ids``."""
     ship_package(spark)
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    # One row per shard, from the chunk index alone.
+    # One row per shard, from the chunk index alone. So small a table is sent to
+    # the documents; a shuffled join would move all ids.
     before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).select("shard", F.coalesce(before, F.lit(0)).alias("shard_start"))
 
@@ -148,7 +149,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         return pd.DataFrame({"shard": frame["shard"].iloc[0], "doc_id": pd.array(doc_ids, "Int64"), "shard_offset": starts, "n_tokens": sizes, "ids": [ids[a : a + n].astype("<u4").tobytes() for a, n in zip(starts, sizes, strict=True)]})
 
     found = blocks.select("shard", "block", "planes", "doc_ids", "doc_tokens").groupBy("shard").applyInPandas(documents, "shard int, doc_id long, shard_offset long, n_tokens long, ids binary")
-    return found.join(shards, "shard").select("doc_id", (F.col("shard_start") + F.col("shard_offset")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(shards), "shard").select("doc_id", (F.col("shard_start") + F.col("shard_offset")).alias("start"), "n_tokens", "ids")
 
 
 def document_checksums(documents: DataFrame) -> DataFrame:
