@@ -27,3 +27,13 @@ def fixed_decimals(col: Column, digits: int = 4) -> Column:
     if digits not in _FORMATTERS:
         _FORMATTERS[digits] = _fixed(digits)
     return _FORMATTERS[digits](col)
+
+
+FLOAT_PATTERN = r"(?i)^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)$"
+
+
+def parse_float(text: Column) -> Column:
+    """Double of a text that is a floating-point number, spaces around it
+    allowed; else NULL. A plain cast would also take type suffixes (``0.5d``)."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(FLOAT_PATTERN), trimmed.try_cast("double"))

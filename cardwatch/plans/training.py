@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from cardwatch.operators import quality as q
 from cardwatch.operators import training as tr
 from cardwatch.plans.preprocess import split_merged
+from cardwatch.runtime import stored
 
 
 def _features(spark: SparkSession, data_dir: str):
-    rows = tr.raw_features(split_merged(spark, data_dir))
+    # Every fitting step reads these rows, so they are merged and split once.
+    rows = tr.raw_features(stored(split_merged(spark, data_dir), "merged-splits"))
     fitted = tr.fit(rows.where(F.col("split") == "train"))
     table, names = tr.transform(rows, fitted)
     return table, names
@@ -26,9 +28,10 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str, estimator_for) -> DataFrame:
     table, names = _features(spark, data_dir)
-    table = table.cache()
+    table = stored(table, "model-inputs")
     train = table.where(F.col("split") == "train")
-    w = q.class_weights(train).first()["pos_weight"]
+    # A repeated identity repeats its transaction, which still counts once.
+    w = q.class_weights(train.select("TransactionID", "isFraud").distinct()).first()["pos_weight"]
     model = tr.fit_classifier(tr.weighted(train, w), names, estimator_for())
     held = table.where(F.col("split").isin("val", "test"))
     scored = tr.score(model, held)

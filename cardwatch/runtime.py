@@ -6,13 +6,14 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a "small" side may have before a join falls back
+# Largest size in bytes that a "small" side may have before a join falls back
 # from a broadcast hash join to a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -51,20 +52,28 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when its row
-    count is proven to be within ``limit``; otherwise a shuffle join (with
-    AQE skew handling) is used."""
-    n = small.count()
-    if n <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+def new_folder(df: DataFrame, name: str) -> str:
+    """Path of a folder that does not exist yet, in the shared checkpoint folder."""
+    return f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet to the shared folder and read it back. Later
+    steps then start from the files, also when an executor is lost;
+    ``checkpoint()`` would compute the rows twice."""
+    path = new_folder(df, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its measured
+    size is at most ``limit`` bytes; otherwise a shuffle join (with AQE skew
+    handling) is used."""
+    texts = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c, kind in small.dtypes if kind == "string"]
+    width = sum(texts, F.lit(8 * len(small.columns)))
+    size = small.agg(F.sum(width.cast("long"))).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= limit else small, on, how)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -12,10 +12,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAYLOAD_SCHEMA = (
-    "receiver string, status string, groupLabels map<string,string>, "
-    "alerts array<struct<status string, labels map<string,string>, annotations map<string,string>>>"
-)
+from cardwatch.functions.text import parse_float
+from cardwatch.runtime import ship_package
+from cardwatch.sources import json_text
+
+PAYLOAD = "parse_ok boolean, alerts array<struct<status:string,labels:map<string,string>,annotations:map<string,string>>>"
 
 # Alert names that map to a retraining reason.
 RECALL_ALERTS = ["FraudRecallCritical", "FraudRecallWarning"]
@@ -26,11 +27,29 @@ PERFORMANCE_ALERTS = ["LowConfidencePredictions", "APILatencyCritical", "APIHigh
 RETRAIN_ROUTE_ALERTS = ["FraudRecallCritical", "DataDriftCritical", "DataDriftDetected", "APILatencyCritical", "FraudAPIDown"]
 
 
+def _text_map(value) -> dict[str, str | None]:
+    """String values as they are, others as JSON text, null as null."""
+    if not isinstance(value, dict):
+        return {}
+    return {k: v if v is None or type(v) is str else json_text.to_text(v) for k, v in value.items()}
+
+
+def _parse_payloads(payloads: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text in payloads:
+        doc = json_text.parse(text)
+        alerts = doc.get("alerts") if isinstance(doc, dict) else None
+        # An element that is not an object keeps its place and never fires.
+        alerts = [a if isinstance(a, dict) else {} for a in alerts] if isinstance(alerts, list) else []
+        own = [{"status": a["status"] if type(a.get("status")) is str else None, "labels": _text_map(a.get("labels")), "annotations": _text_map(a.get("annotations"))} for a in alerts]
+        rows.append((isinstance(doc, dict), own))
+    return pd.DataFrame(rows, columns=["parse_ok", "alerts"])
+
+
 def parsed(payloads: DataFrame, col: str = "payload") -> DataFrame:
-    """Add ``parse_ok`` (the text is a JSON object) and the parsed ``doc``."""
-    ok = F.json_object_keys(F.col(col)).isNotNull()
-    doc = F.from_json(F.col(col), PAYLOAD_SCHEMA)
-    return payloads.withColumn("parse_ok", ok).withColumn("doc", F.when(ok, doc))
+    """Add ``parse_ok`` (the text is a JSON object) and ``doc`` with its alerts."""
+    ship_package(payloads.sparkSession)
+    return payloads.withColumn("doc", F.pandas_udf(_parse_payloads, PAYLOAD)(col)).withColumn("parse_ok", F.col("doc.parse_ok"))
 
 
 def reason_of(name: Column) -> Column:
@@ -46,10 +65,6 @@ def _firing(doc: Column) -> Column:
     return F.filter(alerts, lambda a: F.coalesce(a["status"] == "firing", F.lit(False)))
 
 
-def _numeric(text: Column) -> Column:
-    return F.trim(text).try_cast("double")
-
-
 def interpret(payloads: DataFrame) -> DataFrame:
     """One row per delivery: parse flag, retraining reason, latest recall
     and drift values and the names of firing alerts."""
@@ -65,7 +80,7 @@ def interpret(payloads: DataFrame) -> DataFrame:
         vals = F.filter(
             F.transform(
                 F.filter(firing, lambda a: reason_of(a["labels"]["alertname"]) == kind),
-                lambda a: _numeric(a["annotations"]["value"]),
+                lambda a: parse_float(a["annotations"]["value"]),
             ),
             lambda v: v.isNotNull(),
         )
@@ -132,9 +147,6 @@ def _suppress_repeats(pdf: pd.DataFrame) -> pd.DataFrame:
 def routing(payloads: DataFrame) -> DataFrame:
     """Route every firing alert and decide whether it is notified or
     suppressed as a repeat within its (alertname, severity, team) group."""
-    from cardwatch.runtime import ship_package
-
-    ship_package(payloads.sparkSession)
     a = firing_alerts(payloads)
     receiver, wait, repeat = route(F.col("alertname"), F.col("severity"))
     a = a.select("payload_id", "received_at", "pos", "alertname", "severity", "team", receiver.alias("receiver"),

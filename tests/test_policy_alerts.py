@@ -110,3 +110,13 @@ def test_alert_decisions_default_values(spark):
     assert out[0]["recall"] == 0.5 and out[0]["psi"] == 0.3 and out[0]["retrain"]
     assert out[0]["decision_reason"] == "Threshold trigger: recall=0.5000 < 0.75; PSI=0.3000 > 0.2"
     assert not out[1]["retrain"] and out[1]["decision_reason"].startswith("Cooldown: 0.2h")
+
+
+def test_odd_payloads(spark):
+    # made-up webhook bodies: text after the object, an element that is no alert, a type suffix
+    recall = _alert("FraudRecallCritical", value="0.5d")
+    bodies = ['{"alerts": []} x', json.dumps({"alerts": [7, _alert("FraudRecallWarning", value="0.61"), recall]})]
+    got = {r["payload_id"]: r for r in pl.interpret(_payloads(spark, bodies)).collect()}
+    assert not got[0]["parse_ok"]
+    assert got[1]["alert_names"] == ["FraudRecallWarning", "FraudRecallCritical"] and got[1]["current_recall"] == 0.61
+    assert [r["pos"] for r in pl.firing_alerts(_payloads(spark, bodies)).orderBy("pos").collect()] == [1, 2]

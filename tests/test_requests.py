@@ -71,3 +71,20 @@ def test_request_table_counts(spark):
             expected += 1
     assert len(out) == expected
     assert out.groupby(["request_id", "item_pos"], dropna=False).size().max() == 1
+
+
+def test_strict_bodies_and_number_texts(spark):
+    # made-up request bodies with text after the object, repeated keys and odd numbers
+    rows = [
+        ("/predict", '{"TransactionAmt": 5} xx'),
+        ("/predict", '{"TransactionAmt": 5, "TransactionAmt": 7.0, "V1": 1.0, "V2": [1.50, "a"], "V3": null}'),
+        ("/predict", '{"TransactionAmt": "NaN"}'),
+        ("/predict", '{"TransactionAmt": "0.5d"}'),
+        ("/predict", '{"TransactionAmt": 1, "card1": 12.5}'),
+    ]
+    got = {r["request_id"]: r for r in rq.validate_items(rq.parse_items(_req(spark, rows))).collect()}
+    assert got["r0"]["reason"] == "malformed_body"
+    assert got["r1"]["TransactionAmt"] == 7.0
+    assert got["r1"]["extras"] == {"V1": "1.0", "V2": '[1.50,"a"]', "V3": "null"}
+    assert got["r2"]["valid"] and got["r3"]["reason"] == "bad_type"
+    assert got["r4"]["bad_fields"] == ["card1"]

@@ -36,3 +36,10 @@ def test_stream_equals_batch_after_restart(spark):
     got = sm.read_result(spark, out).toPandas()
     expected = rolling_input_stats(predictions(spark, d)).toPandas()
     assert_frames_match(got, expected, ["window_start"], rel=1e-9, abs_=1e-12)
+
+
+def test_registered_job_reads_the_given_file_and_resumes(spark):
+    d = data_dir("sf0.01")
+    expected = rolling_input_stats(predictions(spark, d)).toPandas()
+    for _ in range(2):
+        assert_frames_match(sm.stream_monitoring(spark, d).toPandas(), expected, ["window_start"], rel=1e-9, abs_=1e-12)
