@@ -5,6 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from cardwatch.runtime import ship_package
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS = 2000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package known to Python workers and let them take at most
+    ``TEXTS`` rows at a time, as Spark's usual 10,000 whole documents would fill
+    their memory. The setting stays in the session."""
+    ship_package(spark)
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= TEXTS:
+        spark.conf.set(BATCH_ROWS, TEXTS)
 
 
 def bounded_slices(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:

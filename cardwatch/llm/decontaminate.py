@@ -15,9 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import bounded_slices
-from cardwatch.llm.storage import stored
-from cardwatch.runtime import ship_package
+from cardwatch.llm.batches import bounded_slices, prepare_workers
+from cardwatch.runtime import stored
 
 WORD = re.compile(r"[^\W_]+")
 SEED_WORDS = 3
@@ -154,7 +153,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_similarit
     with fewer than three words and null texts take no part.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select("doc_id", "text").where("text is not null")
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {item_type}, similarity double, from_word int, to_word int"

@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.storage import stored
-from cardwatch.runtime import ship_package
+from cardwatch.llm.batches import prepare_workers
+from cardwatch.runtime import stored
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 2048
@@ -131,7 +131,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, sample_r
     than ``k`` rows within the radius search all rows.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     usual = _usable(vectors, None).groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import bounded_slices, segment_sums
-from cardwatch.runtime import ship_package
+from cardwatch.llm.batches import bounded_slices, prepare_workers, segment_sums
 
 UNKNOWN = "und"
 # Letters fall into 97 classes (one letter each within one alphabet); class 0
@@ -67,7 +66,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
     knows no language and every prediction is ``und``. The model has one table
     of 98^3 numbers (4 MB) per language.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     total = labelled.select("lang").count()
     share = min(1.0, max_rows / max(total, 1))
@@ -159,7 +158,7 @@ def language_of(docs: DataFrame, text: Column | str, model: LanguageModel, penal
     text. Null texts and texts without letters give ``und``, score 0 and empty
     lists."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(PREDICTION)

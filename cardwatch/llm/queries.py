@@ -13,11 +13,11 @@ from cardwatch.llm.language import fit_language_model, language_of
 from cardwatch.llm.repeats import remove_repeats
 from cardwatch.llm.simhash import near_duplicates
 from cardwatch.llm.source_mix import mix_report
-from cardwatch.llm.storage import new_folder
 from cardwatch.llm.token_planes import document_checksums, read_documents, write_token_planes
 from cardwatch.llm.toxicity import fit_toxicity, toxicity_of
 from cardwatch.llm.url_rules import judge_urls
 from cardwatch.llm.warc import derive_records
+from cardwatch.runtime import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 URL_RULES = [

@@ -22,9 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import bounded_slices
-from cardwatch.llm.storage import stored
-from cardwatch.runtime import ship_package
+from cardwatch.llm.batches import bounded_slices, prepare_workers
+from cardwatch.runtime import stored
 
 LENGTH = 100
 PART = 32
@@ -263,7 +262,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_runs: int = SHARD_
     one with a smaller ``doc_id``. ``doc_id`` is unique; rows without it and null
     texts take no part."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     shared = spark.sparkContext.broadcast(_shared_names(known, length))
 

@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.batches import prepare_workers
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.storage import stored
-from cardwatch.runtime import ship_package
+from cardwatch.runtime import stored
 
 SEED = 42
 PIVOTS = np.random.default_rng(11).integers(0, 2**64, 16, dtype=np.uint64)
@@ -90,7 +90,7 @@ def _keys(nodes: DataFrame, segments: int, max_bits: int) -> DataFrame:
 def near_links(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints (``node, fp``)
     within ``max_bits`` bits of each other."""
-    ship_package(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
 
     def search(frames):
         for frame in frames:
@@ -129,7 +129,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     any other. Rows without a ``doc_id`` keep their fingerprint and take the
     component of their copies, if any.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     prints = stored(docs.select("doc_id", fingerprint_of("text", words).alias("fp")), "fingerprints")
     nodes = stored(prints.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("node")), "nodes")
     components = connected_components(near_links(nodes, max_bits), "a", "b")

@@ -18,9 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.storage import stored
+from cardwatch.llm.batches import prepare_workers
 from cardwatch.operators.ordering import running_totals
-from cardwatch.runtime import ship_package
+from cardwatch.runtime import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 1024
@@ -86,7 +86,7 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
     is a source of its own. The driver holds one number per source.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sized = stored(sized, "sizes")
     sizes = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
@@ -154,7 +154,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     line; ``n_chars``, if there, is counted anew. Documents that the mix does not
     use are left out.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     takes = draw_mix(docs, **options).where("words > 0")
     takes = takes.groupBy("doc_id", "text_hash", "number", "start", "pass", "size").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("stretches"), F.sum("words").alias("n"))
     takes = takes.groupBy("doc_id", "text_hash").agg(F.collect_list(F.when(F.col("n") < F.col("size"), F.col("stretches")).otherwise(F.array().cast("array<struct<first_word:long,words:long>>"))).alias("mix_takes"))

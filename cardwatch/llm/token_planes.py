@@ -25,8 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import bounded_slices, segment_sums
-from cardwatch.runtime import ship_package
+from cardwatch.llm.batches import bounded_slices, prepare_workers, segment_sums
 
 BLOCK_IDS = 1 << 16
 SLICE_BYTES = 4_000_000
@@ -96,7 +95,7 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     Rows are dealt out by ranges of ``doc_id``, one shard each. Rows with the
     same id, or none, keep one order (nulls first, then by a hash of the text).
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -133,7 +132,7 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents in the block table at ``path``: ``doc_id, start`` (ids before
     the document), ``n_tokens`` and ``ids``."""
-    ship_package(spark)
+    prepare_workers(spark)
     blocks = spark.read.schema(BLOCKS).parquet(path)
     # One row per shard, from the chunk index alone. So small a table is sent to
     # the documents; a shuffled join would move all ids.

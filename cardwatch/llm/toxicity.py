@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import segment_sums
-from cardwatch.runtime import ship_package
+from cardwatch.llm.batches import prepare_workers, segment_sums
 
 TERM = re.compile(r"[^\W_]+")
 BUCKETS = 1 << 20
@@ -115,7 +114,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     """Fit on about ``max_rows`` rows with a label, picked by a hash of the
     text. Only their hashed terms come to the driver. Null texts count as
     empty; rows without a label are left out."""
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")).where("label is not null")
     share = min(1.0, max_rows / max(rows.select("label").count(), 1))
     sample = rows.where((F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) | F.lit(share >= 1.0))
@@ -132,7 +131,7 @@ def toxicity_of(docs: DataFrame, text: Column | str, model: FactorizationMachine
     """Column with the probability that a text is toxic; null and empty texts
     get the score of a text without terms."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

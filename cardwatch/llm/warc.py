@@ -17,7 +17,7 @@ from uuid import NAMESPACE_URL, uuid5
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from cardwatch.runtime import ship_package
+from cardwatch.llm.batches import prepare_workers
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
@@ -88,7 +88,7 @@ def derive_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
     ones. ``date`` is the capture date to carry over, as the pages have none.
     Null pages give an empty text; records of null URLs have no target header.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     names = [field.split()[0] for field in RECORDS.split(", ")]
 
     def derive(frames):

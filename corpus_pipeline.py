@@ -18,8 +18,8 @@ from cardwatch.llm.language import UNKNOWN, fit_language_model, language_of
 from cardwatch.llm.queries import TOKENIZER_FILE
 from cardwatch.llm.simhash import near_duplicates
 from cardwatch.llm.source_mix import mixed_documents
-from cardwatch.llm.storage import new_folder, stored
 from cardwatch.llm.token_planes import document_checksums, read_documents, write_token_planes
+from cardwatch.runtime import new_folder, stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
