@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.runtime import join_small
@@ -47,3 +47,35 @@ def entity_velocity(
     """Statistics over the whole frame (the row itself and later rows
     included, not rolling), joined back to every row."""
     return apply_entity_stats(df, entity_stats(df, key, amount), key, amount, ratio_col)
+
+
+def preceding_activity(df: DataFrame, windows: dict[str, int], key: str = "card1", time: str = "TransactionDT", amount: str = "TransactionAmt") -> DataFrame:
+    """Count and mean of the non-null amounts of the same key in the seconds
+    before each row: ``tx_count_<name>`` and ``amt_mean_<name>`` for every
+    window ``name: seconds``. Rows of the same second never count.
+
+    Amounts are summed per key and second, and a key's seconds are dealt into
+    blocks as long as the longest window. A block also receives the block before
+    it, so a busy key spreads over many tasks, each with at most two blocks of
+    seconds. Differences of running sums, held as decimals, give exact windows
+    in one pass.
+    """
+    block = max(windows.values())
+    seconds = df.groupBy(key, time).agg(F.count(amount).alias("n"), F.sum(F.col(amount).cast("decimal(28,8)")).alias("total"))
+    own = F.floor(F.col(time) / F.lit(block)).cast("long")
+    dealt = seconds.select("*", F.explode(F.array(own, own + F.lit(1))).alias("block"))
+    order = Window.partitionBy(key, "block").orderBy(time)
+
+    def running(column: str, before: int):
+        return F.coalesce(F.sum(column).over(order.rangeBetween(Window.unboundedPreceding, -before)), F.lit(0))
+
+    sums = {name: (running("n", 1) - running("n", w + 1), running("total", 1) - running("total", w + 1)) for name, w in windows.items()}
+    history = dealt.select(
+        key,
+        time,
+        (F.col("block") == own).alias("own"),
+        *[n.alias(f"tx_count_{name}") for name, (n, _) in sums.items()],
+        *[total.alias(f"_total_{name}") for name, (_, total) in sums.items()],
+    ).where("own")
+    means = {f"amt_mean_{name}": F.try_divide(F.col(f"_total_{name}").cast("double"), F.col(f"tx_count_{name}").cast("double")) for name in windows}
+    return df.join(history.withColumns(means).drop("own", *[f"_total_{name}" for name in windows]), [key, time])

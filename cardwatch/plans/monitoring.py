@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardwatch.operators import alerts as al
 from cardwatch.operators import monitoring as mon
+from cardwatch.plans.drift import rolling_drift
+from cardwatch.runtime import stored
 from cardwatch.sources.tables import predictions
 
 
@@ -107,3 +111,32 @@ WITH d AS (SELECT DISTINCT pred_id, ts FROM prediction_log)
 SELECT pred_id, ts, row_number() OVER (ORDER BY ts DESC, pred_id DESC)::INTEGER AS recency
 FROM d ORDER BY ts DESC, pred_id DESC LIMIT 10000
 """
+
+
+def prediction_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall, false-positive rate, drift and missing share of the prediction
+    log as metric samples at every whole minute."""
+    log = predictions(spark, data_dir)
+    performance = mon.rolling_performance(log)
+    drift = rolling_drift(spark, data_dir)
+    inputs = mon.rolling_input_stats(log)
+    hour = F.expr("INTERVAL 1 HOUR")
+    values = [
+        (performance, F.col("window_end"), "fraud_model_recall", "recall"),
+        (performance, F.col("window_end"), "fraud_model_fpr", "fpr"),
+        (drift, F.col("eval_time"), "feature_psi_max", "max_psi"),
+        (inputs, F.col("window_start") + hour, "missing_value_rate", "missing_cell_rate"),
+    ]
+    changes = None
+    for df, ts, metric, value in values:
+        part = df.select(ts.alias("ts"), F.lit(metric).alias("metric"), F.col(value).alias("value"))
+        changes = part if changes is None else changes.unionByName(part)
+    end = log.agg(F.date_trunc("hour", F.max("ts")) + hour).first()[0]
+    return stored(al.gauge_timeline(changes, end), "gauges")
+
+
+def prediction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of the model, drift and missing-value alert rules on gauges taken
+    from the prediction log, which are written first."""
+    states = al.alert_states(prediction_gauges(spark, data_dir), al.rules_frame(spark))
+    return states.drop("series_key")

@@ -19,9 +19,11 @@ CASES = [
     (pf.composite_keys, pf.COMPOSITE_KEYS_SQL, ["TransactionID"]),
     (pf.email_features, pf.EMAIL_FEATURES_SQL, ["TransactionID"]),
     (pf.entity_velocity, pf.ENTITY_VELOCITY_SQL, ["TransactionID"]),
+    (pf.rolling_card_velocity, pf.ROLLING_CARD_VELOCITY_SQL, ["TransactionID"]),
     (ps.time_split, ps.TIME_SPLIT_SQL, ["TransactionID"]),
     (ps.era_split, ps.ERA_SPLIT_SQL, ["TransactionID"]),
     (ps.split_stats, ps.SPLIT_STATS_SQL, ["split"]),
+    (ps.split_product_summary, ps.SPLIT_PRODUCT_SUMMARY_SQL, ["split", "ProductCD", "has_identity"]),
     (pq.contract_validation, pq.CONTRACT_VALIDATION_SQL, ["rule", "column"]),
     (pq.key_uniqueness, pq.KEY_UNIQUENESS_SQL, None),
     (pq.class_weights, pq.CLASS_WEIGHTS_SQL, None),
