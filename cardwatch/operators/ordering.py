@@ -72,6 +72,15 @@ def running_totals(
     return out
 
 
+def value_ranks(values: DataFrame, group: str, value: str) -> DataFrame:
+    """Distinct values of each group with the ranks they hold in its order: those
+    above ``below`` up to ``up_to``. Equal values are counted before anything is
+    sorted."""
+    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = reliable_checkpoint(running_totals(counts, [value], ["n"], [group]))
+    return ranked.select(group, value, (F.col("n_cum") - F.col("n")).alias("below"), F.col("n_cum").alias("up_to"))
+
+
 def kth_rows(df: DataFrame, order_cols: Sequence[str], ranks: Sequence[int]) -> dict[int, tuple]:
     """Values of ``order_cols`` at the given 1-based positions of the global
     order. Only the requested rows reach the driver."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardwatch.operators.ordering import running_totals
+from cardwatch.operators.ordering import running_totals, value_ranks
 
 DROP_RATE = 0.90
 FLAG_RATE = 0.05
@@ -90,16 +90,12 @@ def exact_medians(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     if long is None:
         return train.sparkSession.createDataFrame([], "column string, fill_number double")
     vals = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    # A unique tie-break inside each column: the value's own position.
-    keyed = vals.withColumn("_k", F.monotonically_increasing_id())
-    ranked = running_totals(keyed, ["value", "_k"], group_cols=["column"])
-    n = vals.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
-    lo = F.floor((F.col("n") + 1) / 2).cast("long")
-    hi = F.floor(F.col("n") / 2).cast("long") + 1
-    pos = n.select("column", lo.alias("lo"), hi.alias("hi"))
-    need = pos.select("column", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("rn"))
-    picked = ranked.join(F.broadcast(need), ["column", "rn"]).groupBy("column").agg(F.avg("value").alias("fill_number"))
-    return picked
+    ranks = value_ranks(vals, "column", "value")
+    n = ranks.groupBy("column").agg(F.max("up_to").alias("n"))
+    middle = n.select("column", F.explode(F.array(F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)).alias("rank"))
+    # Two ranks per column.
+    picked = ranks.join(F.broadcast(middle), "column").where("rank > below AND rank <= up_to")
+    return picked.groupBy("column").agg(F.avg("value").alias("fill_number"))
 
 
 def approx_medians(train: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
