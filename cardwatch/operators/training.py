@@ -9,22 +9,26 @@ value); the per-value ones are joined with a size-checked broadcast.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.functions import features as fx
 from cardwatch.operators import preprocess as pp
 from cardwatch.operators.velocity import apply_entity_stats, entity_stats
-from cardwatch.runtime import join_small
+from cardwatch.runtime import join_small, stored
+from cardwatch.sources.tables import clean_nan
 
 KEY, LABEL, SPLIT = "TransactionID", "isFraud", "split"
+# Fitting a tree takes many short passes: fewer rows than this are not worth a task.
+ROWS_PER_TASK = 10_000
 
 
 @dataclass
@@ -40,6 +44,21 @@ class FittedFeatures:
     prior: float = 0.0
     codes: DataFrame | None = None
     card_stats: DataFrame | None = None
+    raw_schema: dict = field(default_factory=dict)
+
+    TABLES = ("encodings", "codes", "card_stats")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write everything to the new folder ``path``."""
+        state = {name: value for name, value in vars(self).items() if name not in self.TABLES}
+        spark.createDataFrame([(json.dumps(state),)], "value string").write.text(f"{path}/state")
+        for name in self.TABLES:
+            getattr(self, name).write.parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedFeatures:
+        state = json.loads(spark.read.text(f"{path}/state").first()[0])
+        return cls(**state, **{name: spark.read.parquet(f"{path}/{name}") for name in cls.TABLES})
 
 
 CODE_COLUMNS = ["card1_card2", "card1_addr1", "card_type_bank", "P_emaildomain_domain", "R_emaildomain_domain"]
@@ -64,9 +83,10 @@ def raw_features(df: DataFrame) -> DataFrame:
     return df.select("*", *[e.alias(n) for n, e in derived.items()])
 
 
-def fit(train: DataFrame) -> FittedFeatures:
-    """Learn every fitted table from the train rows (with raw features)."""
-    fitted = FittedFeatures()
+def fit(train: DataFrame, raw_columns: list[str]) -> FittedFeatures:
+    """Learn every fitted table from the train rows (with raw features).
+    ``raw_columns`` names the columns that they were computed from."""
+    fitted = FittedFeatures(raw_schema=train.select([c for c in raw_columns if c not in (KEY, LABEL, SPLIT)]).schema.jsonValue())
     base_cols = [c for c in train.columns if c not in (KEY, LABEL, SPLIT) and c not in CODE_COLUMNS]
     base = train.select(KEY, LABEL, *base_cols)
     plan_rows = pp.sparse_column_plan(base).collect()
@@ -83,16 +103,32 @@ def fit(train: DataFrame) -> FittedFeatures:
     targets = {r["column"] for r in vocab.where("route = 'target'").select("column").distinct().collect()}
     fitted.target_columns = [c for c in strings if c in targets]
     enc = pp.target_encoding(base, fitted.target_columns, fitted.string_fills)
-    fitted.encodings = enc.where(F.col("value").isNotNull()).select("column", "value", "encoded").cache()
+    fitted.encodings = enc.where(F.col("value").isNotNull()).select("column", "value", "encoded")
     prior = train.where(F.col(LABEL).isNotNull()).agg(F.avg(F.col(LABEL).cast("double"))).first()[0]
     fitted.prior = float(prior or 0.0)
-    fitted.codes = pp.dense_codes(train, CODE_COLUMNS).cache()
-    fitted.card_stats = entity_stats(train, "card1", "TransactionAmt").cache()
+    fitted.codes = pp.dense_codes(train, CODE_COLUMNS)
+    fitted.card_stats = entity_stats(train, "card1", "TransactionAmt")
+    vocab.unpersist()
     return fitted
 
 
-def transform(df: DataFrame, fitted: FittedFeatures) -> tuple[DataFrame, list[str]]:
-    """Numeric model inputs for any split, from fitted state only."""
+def request_rows(items: DataFrame, fitted: FittedFeatures) -> DataFrame:
+    """Parsed request items with the raw columns that training had: fields of the
+    request, then extras of the same name. What is absent or of another type is
+    null, as a missing value in training."""
+
+    def cell(column: T.StructField):
+        if column.name in items.columns:
+            return F.col(column.name).try_cast(column.dataType)
+        text = F.get_json_object(F.concat(F.lit('{"v":'), F.col("extras")[column.name], F.lit("}")), "$.v")
+        return text.try_cast(column.dataType)
+
+    columns = T.StructType.fromJson(fitted.raw_schema)
+    return clean_nan(items.select("request_id", "item_pos", *[cell(c).alias(c.name) for c in columns]))
+
+
+def transform(df: DataFrame, fitted: FittedFeatures, keys=(KEY, SPLIT, LABEL)) -> tuple[DataFrame, list[str]]:
+    """Numeric model inputs of any rows, from fitted state only, after ``keys``."""
     out = apply_entity_stats(df, fitted.card_stats, "card1", "TransactionAmt")
     for c in CODE_COLUMNS:
         codes = fitted.codes.where(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
@@ -103,7 +139,7 @@ def transform(df: DataFrame, fitted: FittedFeatures) -> tuple[DataFrame, list[st
         out = out.withColumn("_tv", F.coalesce(F.col(c), F.lit(fill)))
         out = join_small(out, enc, "_tv", "left").drop("_tv")
     types = {f.name: f.dataType for f in df.schema.fields}
-    selected = [F.col(KEY), F.col(SPLIT), F.col(LABEL)]
+    selected = [F.col(k) for k in keys]
     names = []
     for c, action in fitted.plan.items():
         if action == "drop" or c not in types:
@@ -158,10 +194,13 @@ def forest_preset(num_trees: int = 200, seed: int = 42) -> RandomForestClassifie
 
 
 def fit_classifier(train: DataFrame, features: list[str], estimator) -> PipelineModel:
-    """Assemble the inputs and fit ``estimator`` on labelled train rows."""
+    """Assemble the inputs and fit ``estimator`` on labelled train rows, from a
+    stored table of vectors, labels and weights."""
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     data = train.where(F.col(LABEL).isNotNull()).withColumn("label", F.col(LABEL).cast("double"))
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"), estimator])
-    return pipe.fit(data)
+    narrow = stored(assembler.transform(data).select("features", "label", "weight"), "vectors")
+    tasks = -(-narrow.count() // ROWS_PER_TASK)
+    return PipelineModel([assembler, estimator.fit(narrow.coalesce(max(tasks, 1)))])
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

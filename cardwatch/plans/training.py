@@ -3,21 +3,32 @@ fitted on the train split and scored on validation and test rows."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import quality as q
 from cardwatch.operators import training as tr
 from cardwatch.plans.preprocess import split_merged
-from cardwatch.runtime import stored
+from cardwatch.runtime import new_folder, stored
+from cardwatch.sources import requests as rq
+from cardwatch.sources.tables import score_requests
 
 
-def _features(spark: SparkSession, data_dir: str):
-    # Every fitting step reads these rows, so they are merged and split once.
-    rows = tr.raw_features(stored(split_merged(spark, data_dir), "merged-splits"))
-    fitted = tr.fit(rows.where(F.col("split") == "train"))
-    table, names = tr.transform(rows, fitted)
-    return table, names
+def fit_features(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Fit the preprocessing on the train split and save it in the new folder
+    ``path``. Returns the merged rows of all splits with their raw features,
+    which are written once, as every fitting step reads them."""
+    merged = split_merged(spark, data_dir)
+    rows = stored(tr.raw_features(merged), "merged-splits")
+    tr.fit(rows.where(F.col("split") == "train"), merged.columns).save(spark, path)
+    return rows
+
+
+def _features(spark: SparkSession, data_dir: str, path: str | None = None):
+    path = path or new_folder(spark.range(0), "preprocessing")
+    rows = fit_features(spark, data_dir, path)
+    return tr.transform(rows, tr.FittedFeatures.load(spark, path))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,15 +37,33 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def _scored(spark: SparkSession, data_dir: str, estimator_for) -> DataFrame:
-    table, names = _features(spark, data_dir)
+def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs of every valid transaction in the scoring requests, from the
+    saved preprocessing of the training data."""
+    path = new_folder(spark.range(0), "preprocessing")
+    fit_features(spark, data_dir, path)
+    fitted = tr.FittedFeatures.load(spark, path)
+    items = rq.validate_items(rq.parse_items(score_requests(spark, data_dir))).where("valid")
+    rows = tr.raw_features(stored(tr.request_rows(items, fitted), "request-rows"))
+    return tr.transform(rows, fitted, keys=("request_id", "item_pos"))[0]
+
+
+def train_model(spark: SparkSession, data_dir: str, estimator, path: str) -> DataFrame:
+    """Fit ``estimator`` on the train split and save it in the new folder
+    ``path``, beside its preprocessing. Returns the model inputs of all splits."""
+    table, names = _features(spark, data_dir, f"{path}/preprocessing")
     table = stored(table, "model-inputs")
     train = table.where(F.col("split") == "train")
     # A repeated identity repeats its transaction, which still counts once.
     w = q.class_weights(train.select("TransactionID", "isFraud").distinct()).first()["pos_weight"]
-    model = tr.fit_classifier(tr.weighted(train, w), names, estimator_for())
-    held = table.where(F.col("split").isin("val", "test"))
-    scored = tr.score(model, held)
+    tr.fit_classifier(tr.weighted(train, w), names, estimator).write().save(f"{path}/model")
+    return table
+
+
+def _scored(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
+    path = new_folder(spark.range(0), "classifier")
+    table = train_model(spark, data_dir, estimator, path)
+    scored = tr.score(PipelineModel.load(f"{path}/model"), table.where(F.col("split").isin("val", "test")))
     # A transaction with repeated identity rows is scored once per row;
     # keep one score per transaction.
     return scored.groupBy("TransactionID", "split").agg(F.max("score").alias("score"))
@@ -43,12 +72,12 @@ def _scored(spark: SparkSession, data_dir: str, estimator_for) -> DataFrame:
 def gbt_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted boosted trees (500 trees, depth 6, rate 0.05, 80% rows
     and features, seed 42) scored on validation and test rows."""
-    return _scored(spark, data_dir, lambda: tr.gbt_preset(light=False))
+    return _scored(spark, data_dir, tr.gbt_preset(light=False))
 
 
 def gbt_light(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second boosted-tree preset (depth 5, 20 rows per leaf, all rows)."""
-    return _scored(spark, data_dir, lambda: tr.gbt_preset(light=True))
+    return _scored(spark, data_dir, tr.gbt_preset(light=True))
 
 
 def forest_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
