@@ -112,7 +112,8 @@ def approx_medians(train: DataFrame, cols: Sequence[str], accuracy: int = 10_000
 def fill_values(train: DataFrame, plan_rows, exact: bool = True, exclude=("TransactionID", "isFraud")) -> DataFrame:
     """Fill value for every kept column with a null on the train rows."""
     cols = kept_columns(train, plan_rows, exclude)
-    with_nulls = columns_with_nulls(train, cols)
+    rates = {r["column"]: r["null_rate"] for r in plan_rows}
+    with_nulls = [c for c in cols if rates[c]]
     numeric, strings = _split_types(train, with_nulls)
     med = (exact_medians if exact else approx_medians)(train, numeric)
     modes = string_modes(train, strings)
