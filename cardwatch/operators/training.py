@@ -112,9 +112,9 @@ def fit(train: DataFrame, raw_columns: list[str]) -> FittedFeatures:
     return fitted
 
 
-def request_rows(items: DataFrame, fitted: FittedFeatures) -> DataFrame:
-    """Parsed request items with the raw columns that training had: fields of the
-    request, then extras of the same name. What is absent or of another type is
+def request_rows(items: DataFrame, fitted: FittedFeatures, keys=("request_id", "item_pos")) -> DataFrame:
+    """Parsed request items with the raw columns that training had, after ``keys``:
+    fields of the request, then extras of the same name. What is absent or of another type is
     null, as a missing value in training."""
 
     def cell(column: T.StructField):
@@ -124,7 +124,7 @@ def request_rows(items: DataFrame, fitted: FittedFeatures) -> DataFrame:
         return text.try_cast(column.dataType)
 
     columns = T.StructType.fromJson(fitted.raw_schema)
-    return clean_nan(items.select("request_id", "item_pos", *[cell(c).alias(c.name) for c in columns]))
+    return clean_nan(items.select(*keys, *[cell(c).alias(c.name) for c in columns]))
 
 
 def transform(df: DataFrame, fitted: FittedFeatures, keys=(KEY, SPLIT, LABEL)) -> tuple[DataFrame, list[str]]:

@@ -37,6 +37,15 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def preprocess_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write train, validation and test rows with the same columns, one partition
+    per split, beside the preprocessing that was fitted on train."""
+    path = new_folder(spark.range(0), "preprocessed")
+    table, _ = _features(spark, data_dir, f"{path}/preprocessing")
+    table.write.partitionBy("split").parquet(f"{path}/splits")
+    return spark.read.parquet(f"{path}/splits")
+
+
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs of every valid transaction in the scoring requests, from the
     saved preprocessing of the training data."""
