@@ -2,24 +2,21 @@
 
 The threshold rule looks at one check at a time and is a plain column
 expression. The periodic and hybrid rules are recurrences (each firing
-resets a clock that the next check reads), so they run as an ordered fold
-per model with ``applyInPandas``: Spark shuffles the checks by model id and
-each task folds the (time-bounded) history of its models in ``ts`` order.
-The fold only carries the state; all metric formatting happens in Spark
-beforehand.
+resets a clock that the next check reads). They look for the firings only, one
+after the other, and label all other checks by comparison: per model with
+``applyInPandas``, as a model's history is bounded by its check period, and
+over stored events where one sequence holds them all.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.text import fixed_decimals
-from cardwatch.runtime import ship_package
+from cardwatch.runtime import join_small, ship_package, stored
 
 MIN_RECALL = 0.75
 MIN_AUC = 0.82
@@ -76,77 +73,63 @@ DECISION_SCHEMA = (
 )
 
 
-def _whole_days(seconds: float) -> int:
-    return int(math.floor(seconds / 86400.0))
+DAY_US, HOUR_US = 86_400_000_000, 3_600_000_000
+
+
+def _firings(times: np.ndarray, breached: np.ndarray, period: int, cooldown: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the checks that fire, and the start of the schedule after each.
+
+    The next to fire is the first one after the cooldown that breaches a limit or
+    finds the period over, so the search jumps from firing to firing.
+    """
+    hits, n = np.flatnonzero(breached), len(times)
+    fired, clocks, clock, free = [], [], times[0], 0
+    while True:
+        hit = np.searchsorted(hits, free)
+        due = max(free, np.searchsorted(times, clock + period))
+        at = min(due, hits[hit] if hit < len(hits) else n)
+        if at >= n:
+            return np.array(fired, dtype=int), np.array(clocks, dtype="int64")
+        if times[at] - clock >= period:
+            clock = times[at]
+        fired.append(at)
+        clocks.append(clock)
+        free = max(at + 1, np.searchsorted(times, times[at] + cooldown))
 
 
 def replay_policies(pdf: pd.DataFrame, policies: dict = POLICIES, cooldown_hours: float = COOLDOWN_HOURS) -> pd.DataFrame:
-    """Fold one model's checks (sorted here by ``ts``) through every policy.
+    """Decisions of every policy at every check of one model.
 
     Expects columns ``model_id, ts, days_elapsed, recall, auc, max_psi`` and
     the precomputed ``thr_reason`` (NULL when the threshold rule is quiet).
     """
     pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
-    out = []
-    if pdf.empty:
-        return pd.DataFrame(columns=[c.split()[0] for c in DECISION_SCHEMA.split(", ")])
-    times = pd.to_datetime(pdf["ts"])
-    secs = [t.value / 1e9 for t in times]
-    start = secs[0]
+    times = pdf["ts"].to_numpy("datetime64[us]").astype("int64")
+    thr, breached = pdf["thr_reason"], pdf["thr_reason"].notna().to_numpy()
+    parts = []
     for name, (kind, days) in policies.items():
-        clock = start
-        last_fire = None
-        for i, row in pdf.iterrows():
-            t = secs[i]
-            thr = row["thr_reason"]
-            thr_hit = isinstance(thr, str)
-            since = _whole_days(t - clock)
-            if kind == "threshold":
-                fired, reason = thr_hit, (thr if thr_hit else "no trigger")
-                days_since = None
-            elif kind == "periodic":
-                days_since = since
-                if since >= days:
-                    fired, reason = True, f"Periodic: {since} days since last retrain"
-                    clock = t
-                else:
-                    fired, reason = False, f"Next retrain in {days - since} days"
+        out = pdf.drop(columns="thr_reason").assign(policy=name, days_since=pd.NA, fired=breached, reason=thr.fillna("no trigger"))
+        if kind != "threshold":
+            hybrid = kind == "hybrid"
+            fired, clocks = _firings(times, breached & hybrid, days * DAY_US, int(cooldown_hours * HOUR_US) if hybrid else 0)
+            before = np.searchsorted(fired, np.arange(len(times)))  # firings before each check
+            since = (times - np.append(times[0], clocks)[before]) // DAY_US
+            out["days_since"], out["fired"] = since, np.isin(np.arange(len(times)), fired)
+            periodic = [f"Periodic: {d} days since last retrain" for d in since]
+            if hybrid:
+                last = np.append(-np.inf, times[fired])[before]
+                hours = (times - last) / 1e6 / 3600
+                out["reason"] = [
+                    f"Cooldown: {h:.1f}h < {cooldown_hours:g}h" if h < cooldown_hours
+                    else f"Threshold trigger: {t}" if b
+                    else f"Periodic trigger: {p}" if f
+                    else "No trigger"
+                    for h, t, b, p, f in zip(hours, thr, breached, periodic, out["fired"], strict=True)
+                ]
             else:
-                days_since = since
-                if last_fire is not None and (t - last_fire) / 3600.0 < cooldown_hours:
-                    hours = (t - last_fire) / 3600.0
-                    fired, reason = False, f"Cooldown: {hours:.1f}h < {cooldown_hours:g}h"
-                else:
-                    per_hit = since >= days
-                    if per_hit:
-                        clock = t
-                    if thr_hit:
-                        fired, reason = True, f"Threshold trigger: {thr}"
-                    elif per_hit:
-                        fired, reason = True, f"Periodic trigger: Periodic: {since} days since last retrain"
-                    else:
-                        fired, reason = False, "No trigger"
-                    if fired:
-                        last_fire = t
-            out.append(
-                (
-                    row["model_id"],
-                    name,
-                    row["ts"],
-                    row["days_elapsed"],
-                    row["recall"],
-                    row["auc"],
-                    row["max_psi"],
-                    days_since,
-                    bool(fired),
-                    reason,
-                )
-            )
-    cols = [c.split()[0] for c in DECISION_SCHEMA.split(", ")]
-    res = pd.DataFrame(out, columns=cols)
-    res["days_since"] = res["days_since"].astype("Int32")
-    res["days_elapsed"] = res["days_elapsed"].astype("Int32")
-    return res
+                out["reason"] = [p if f else f"Next retrain in {days - d} days" for p, f, d in zip(periodic, out["fired"], since, strict=True)]
+        parts.append(out.astype({"days_since": "Int32", "days_elapsed": "Int32"}))
+    return pd.concat(parts)[[c.split()[0] for c in DECISION_SCHEMA.split(", ")]]
 
 
 def policy_decisions(history: DataFrame, policies: dict = POLICIES) -> DataFrame:
@@ -196,59 +179,52 @@ def retrain_log(decisions: DataFrame) -> DataFrame:
     )
 
 
-HYBRID_SCHEMA = "event_id long, fired boolean, reason string"
-
-
-def _hybrid_events(pdf: pd.DataFrame, period_days: int, cooldown_hours: float) -> pd.DataFrame:
-    """Hybrid fold over events of one key ordered by ``(ts, event_id)``."""
-    pdf = pdf.sort_values(["ts", "event_id"], kind="mergesort").reset_index(drop=True)
-    if pdf.empty:
-        return pd.DataFrame({"event_id": [], "fired": [], "reason": []})
-    secs = [pd.Timestamp(t).value / 1e9 for t in pdf["ts"]]
-    clock, last_fire = secs[0], None
-    fired_col, reason_col = [], []
-    for i, thr in enumerate(pdf["thr_reason"]):
-        t = secs[i]
-        if last_fire is not None and (t - last_fire) / 3600.0 < cooldown_hours:
-            fired_col.append(False)
-            reason_col.append(f"Cooldown: {(t - last_fire) / 3600.0:.1f}h < {cooldown_hours:g}h")
-            continue
-        since = _whole_days(t - clock)
-        per_hit = since >= period_days
-        if per_hit:
-            clock = t
-        if isinstance(thr, str):
-            fired, reason = True, f"Threshold trigger: {thr}"
-        elif per_hit:
-            fired, reason = True, f"Periodic trigger: Periodic: {since} days since last retrain"
-        else:
-            fired, reason = False, "No trigger"
-        if fired:
-            last_fire = t
-        fired_col.append(fired)
-        reason_col.append(reason)
-    return pd.DataFrame({"event_id": pdf["event_id"].astype("int64"), "fired": fired_col, "reason": reason_col})
-
-
-def hybrid_sequence(
-    events: DataFrame,
-    key_col: str,
-    time_col: str,
-    id_col: str,
-    period_days: int = HYBRID_PERIOD_DAYS,
-    cooldown_hours: float = COOLDOWN_HOURS,
-) -> DataFrame:
-    """Hybrid decisions for events with ``recall``, ``auc`` and ``max_psi``
-    columns, folded per ``key_col`` in ``(time, id)`` order. Returns
-    ``id_col, fired, reason``."""
+def hybrid_sequence(events: DataFrame, period_days: int = HYBRID_PERIOD_DAYS, cooldown_hours: float = COOLDOWN_HOURS) -> DataFrame:
+    """Hybrid decisions over all ``events`` (``event_id, ts, recall, auc,
+    max_psi``) as one sequence in ``(ts, event_id)`` order: ``event_id, fired,
+    reason``.
+
+    The sequence may be long, but fires at most once in a cooldown. Each firing is
+    looked up in the stored events; every event is then compared with the firing
+    before it. No task needs the sequence as a whole.
+    """
     ship_package(events.sparkSession)
-    prepared = events.select(
-        F.col(key_col).alias("_key"),
-        F.col(time_col).alias("ts"),
-        F.col(id_col).cast("long").alias("event_id"),
-        threshold_reasons().alias("thr_reason"),
+    cooldown = int(cooldown_hours * HOUR_US)
+    events = stored(events.select("event_id", F.unix_micros("ts").alias("us"), threshold_reasons().alias("breach")), "events")
+    clock = free = events.agg(F.min("us")).first()[0]
+    # A firing can only cool down events of its own stretch of time and the next,
+    # and a stretch as long as the cooldown holds one firing at most.
+    stretches: dict[int, dict] = {}
+    while clock is not None:
+        may_fire = (F.col("us") >= free) & (F.col("breach").isNotNull() | (F.col("us") >= clock + period_days * DAY_US))
+        at = events.where(may_fire).agg(F.min(F.struct("us", "event_id"))).first()[0]
+        if at is None:
+            break
+        days = (at["us"] - clock) // DAY_US
+        if days >= period_days:
+            clock = at["us"]
+        free = at["us"] + cooldown
+        firing = (at["us"], at["event_id"], days)
+        stretches.setdefault(at["us"] // cooldown, {})["own"] = firing
+        stretches.setdefault(at["us"] // cooldown + 1, {})["previous"] = firing
+
+    firing_type = "struct<us:long,event_id:long,days:long>"
+    near = events.sparkSession.createDataFrame(
+        [(k, v.get("own"), v.get("previous")) for k, v in stretches.items()], f"stretch long, own {firing_type}, previous {firing_type}"
     )
-    out = prepared.groupBy("_key").applyInPandas(
-        lambda pdf: _hybrid_events(pdf, period_days, cooldown_hours), HYBRID_SCHEMA
+    rows = join_small(events.withColumn("stretch", F.floor(F.col("us") / cooldown)), near, "stretch", "left")
+    place = F.struct("us", "event_id")
+
+    def passed(name: str) -> Column:
+        return F.when(place > F.struct(f"{name}.us", f"{name}.event_id"), F.col(f"{name}.us"))
+
+    since = F.col("us") - F.coalesce(passed("own"), passed("previous"))
+    fired = F.coalesce(F.col("own.event_id") == F.col("event_id"), F.lit(False))
+    hours = fixed_decimals(since / 1e6 / 3600, 1)
+    reason = (
+        F.when(since < cooldown, F.concat(F.lit("Cooldown: "), hours, F.lit(f"h < {cooldown_hours:g}h")))
+        .when(F.col("breach").isNotNull(), F.concat(F.lit("Threshold trigger: "), "breach"))
+        .when(fired, F.concat(F.lit("Periodic trigger: Periodic: "), F.col("own.days").cast("string"), F.lit(" days since last retrain")))
+        .otherwise("No trigger")
     )
-    return out.withColumnRenamed("event_id", id_col)
+    return rows.select("event_id", fired.alias("fired"), reason.alias("reason"))

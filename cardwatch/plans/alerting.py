@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import policy as pol
+from cardwatch.runtime import stored
 from cardwatch.sources import payloads as pl
 from cardwatch.sources.tables import alert_payloads, monitor_history
 
@@ -45,16 +46,15 @@ def actionable_alerts(payloads: DataFrame) -> DataFrame:
 def retrain_decisions(payloads: DataFrame) -> DataFrame:
     """Hybrid-policy decision for every actionable delivery, in
     ``(received_at, payload_id)`` order as one sequence."""
-    acts = actionable_alerts(payloads)
+    acts = stored(actionable_alerts(payloads), "actionable-alerts")
     events = acts.select(
-        F.lit("alerts").alias("_seq"),
-        "payload_id",
-        "received_at",
+        F.col("payload_id").alias("event_id"),
+        F.col("received_at").alias("ts"),
         "recall",
         F.lit(None).cast("double").alias("auc"),
         F.col("psi").alias("max_psi"),
     )
-    decided = pol.hybrid_sequence(events, "_seq", "received_at", "payload_id")
+    decided = pol.hybrid_sequence(events).withColumnRenamed("event_id", "payload_id")
     return acts.join(decided, "payload_id").select(
         "payload_id",
         "received_at",
@@ -94,21 +94,22 @@ SELECT model_id, ts, rs <> '' AS fired, CASE WHEN rs <> '' THEN rs ELSE 'no trig
 """
 
 
-def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pol.policy_decisions(monitor_history(spark, data_dir))
+def _decisions(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """Decisions of the named policies, or of all."""
+    return pol.policy_decisions(monitor_history(spark, data_dir), {n: pol.POLICIES[n] for n in names or pol.POLICIES})
 
 
 def retrain_periodic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly schedule decisions per model (fires 7 whole days after the
     last firing)."""
-    d = _decisions(spark, data_dir).where(F.col("policy") == "periodic_weekly")
+    d = _decisions(spark, data_dir, "periodic_weekly")
     return d.select("model_id", "ts", "days_since", "fired", "reason")
 
 
 def retrain_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid decisions per model: threshold breach or 14-day schedule,
     at most once per 12-hour cooldown."""
-    d = _decisions(spark, data_dir).where(F.col("policy") == "hybrid")
+    d = _decisions(spark, data_dir, "hybrid")
     return d.select("model_id", "ts", "fired", "reason")
 
 

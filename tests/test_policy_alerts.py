@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from conftest import check_against_sql, data_dir
@@ -120,3 +121,34 @@ def test_odd_payloads(spark):
     assert not got[0]["parse_ok"]
     assert got[1]["alert_names"] == ["FraudRecallWarning", "FraudRecallCritical"] and got[1]["current_recall"] == 0.61
     assert [r["pos"] for r in pl.firing_alerts(_payloads(spark, bodies)).orderBy("pos").collect()] == [1, 2]
+
+
+def _brute_decisions(events):
+    """Hybrid policy, one event after the other: which fire."""
+    clock, last, fired = events[0][1], None, []
+    for _, ts, recall in events:
+        hit = recall < 0.75
+        if last is None or ts - last >= dt.timedelta(hours=12):
+            over = ts - clock >= dt.timedelta(days=14)
+            clock = ts if over else clock
+            last = ts if hit or over else last
+            fired.append(hit or over)
+        else:
+            fired.append(False)
+    return fired
+
+
+def test_one_long_sequence_decides_like_one_event_at_a_time(spark):
+    rng = random.Random(5)
+    hours = sorted(rng.choice([rng.uniform(0, 2000), 6.0 * rng.randrange(300)]) for _ in range(400))
+    # Few breaches, so that the schedule fires too; tied times keep the order of their ids.
+    events = [(i, dt.datetime(2026, 1, 1) + dt.timedelta(hours=h), 0.5 if rng.random() < 0.01 else 0.9) for i, h in enumerate(hours)]
+    df = spark.createDataFrame(events, "event_id long, ts timestamp, recall double").selectExpr("*", "0.9D AS auc", "0.1D AS max_psi")
+    one = sorted(pol.hybrid_sequence(df).collect(), key=lambda r: r["event_id"])
+    assert [r["fired"] for r in one] == _brute_decisions(events)
+    assert {r["reason"].split()[0] for r in one if r["fired"]} == {"Threshold", "Periodic"}
+
+    distinct = list({ts: (i, ts, recall) for i, ts, recall in events}.values())
+    history = df.where(df["event_id"].isin([e[0] for e in distinct])).selectExpr("'m' AS model_id", "ts", "0 AS days_elapsed", "recall", "auc", "max_psi")
+    model = sorted(pol.policy_decisions(history, {"hybrid": pol.POLICIES["hybrid"]}).collect(), key=lambda r: r["ts"])
+    assert [r["fired"] for r in model] == _brute_decisions(distinct)
