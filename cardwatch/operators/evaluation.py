@@ -346,12 +346,6 @@ def release_gate(df: DataFrame, by=("model_version",), min_auc: float = MIN_AUC,
     )
 
 
-def append_table(df: DataFrame, path: str, run_time: bool = True) -> None:
-    """Append rows (stamped with the run time) to a Parquet table."""
-    out = df.withColumn("recorded_at", F.current_timestamp()) if run_time else df
-    out.write.mode("append").parquet(path)
-
-
 def confidence_bands(df: DataFrame, threshold: float = 0.5, key="pred_id", prob="prob") -> DataFrame:
     """Decision and confidence band from the distance to the threshold."""
     return df.where(F.col(prob).isNotNull()).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import policy as pol
-from cardwatch.runtime import stored
+from cardwatch.runtime import recorded, stored
 from cardwatch.sources import payloads as pl
 from cardwatch.sources.tables import alert_payloads, monitor_history
 
@@ -67,8 +67,9 @@ def retrain_decisions(payloads: DataFrame) -> DataFrame:
 
 
 def alert_retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retraining decisions from actionable alert deliveries."""
-    return retrain_decisions(alert_payloads(spark, data_dir))
+    """Retraining decisions from actionable alert deliveries, recorded in the table
+    of decisions."""
+    return recorded(retrain_decisions(alert_payloads(spark, data_dir)), "retrain-decisions", data_dir)
 
 
 def retrain_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +115,11 @@ def retrain_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrains, missed drops and compute cost of four policies per model."""
-    return pol.backtest(_decisions(spark, data_dir))
+    """Retrains, missed drops and compute cost of four policies per model. The
+    firings are recorded in the retraining log."""
+    decisions = stored(_decisions(spark, data_dir), "policy-decisions")
+    recorded(pol.retrain_log(decisions), "retrain-log", data_dir)
+    return pol.backtest(decisions)
 
 
 def policy_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

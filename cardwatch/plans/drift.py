@@ -10,7 +10,7 @@ from cardwatch.functions.features import family, psi_band
 from cardwatch.operators import drift as dr
 from cardwatch.operators.ordering import running_totals
 from cardwatch.operators.splits import era_split as era_split_op
-from cardwatch.runtime import join_small
+from cardwatch.runtime import join_small, recorded
 from cardwatch.sources.tables import predictions, transactions
 
 ERA_EXCLUDE = ("TransactionID", "isFraud", "TransactionDT")
@@ -50,10 +50,10 @@ def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row drift check over all features: max PSI, drifted counts,
-    alert flag and the ten most drifted features."""
+    alert flag and the ten most drifted features. Recorded in the drift history."""
     psi = _psi_between_eras(spark, data_dir)
     ks = dr.ks_statistics(_era_values(spark, data_dir), side_col="era", baseline="baseline")
-    return dr.drift_summary(psi, ks)
+    return recorded(dr.drift_summary(psi, ks), "drift-history", data_dir)
 
 
 def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

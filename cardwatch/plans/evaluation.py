@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import evaluation as ev
+from cardwatch.runtime import recorded
 from cardwatch.sources.tables import labelled_scores, predictions
 
 # Shared prefix of the statements below: distinct logged predictions with a
@@ -247,8 +248,9 @@ FROM c
 
 
 def release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """DEPLOY / NO_DEPLOY per version from ROC AUC and recall."""
-    return ev.release_gate(labelled_scores(spark, data_dir))
+    """DEPLOY / NO_DEPLOY per version from ROC AUC and recall, recorded in the
+    table of releases."""
+    return recorded(ev.release_gate(labelled_scores(spark, data_dir)), "releases", data_dir)
 
 
 def confidence_band(spark: SparkSession, data_dir: str) -> DataFrame:

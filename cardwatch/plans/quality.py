@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import quality as q
 from cardwatch.operators.splits import time_split
+from cardwatch.runtime import recorded
 from cardwatch.sources.tables import merged_transactions, raw_transactions, read_table, transactions
 
 
@@ -16,8 +17,8 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-training validation report of the merged table (PASS / FAIL in
-    its 'report' row)."""
-    return q.validation_report(merged_transactions(spark, data_dir))
+    its 'report' row), recorded in the table of reports."""
+    return recorded(q.validation_report(merged_transactions(spark, data_dir)), "validation-reports", data_dir)
 
 
 def contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:

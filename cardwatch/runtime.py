@@ -6,8 +6,9 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,27 @@ def stored(df: DataFrame, name: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def results_table(spark: SparkSession, name: str, source: str) -> str:
+    """Path of the table that keeps the ``name`` results of all runs over the data
+    folder ``source``."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{shared}/{name}-{uuid5(NAMESPACE_URL, source).hex}"
+
+
+def recorded(df: DataFrame, name: str, source: str) -> DataFrame:
+    """Add the rows of ``df`` that it lacks to the results table, with the time, and
+    return all rows of ``df``. A run repeated on the same data adds nothing."""
+    spark, path = df.sparkSession, results_table(df.sparkSession, name, source)
+    rows = new = stored(df, name)
+    try:
+        new = rows.subtract(spark.read.parquet(path).select(rows.columns))
+    except AnalysisException as exc:  # the first run finds no table
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    new.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(path)
+    return rows
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_BYTES) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its measured
     size is at most ``limit`` bytes; otherwise a shuffle join (with AQE skew
