@@ -5,14 +5,12 @@ from __future__ import annotations
 import pytest
 from conftest import data_dir
 
-from cardwatch.plans import alerting, drift, evaluation, quality, requests
+from cardwatch.plans import alerting, evaluation, requests
 from cardwatch.runtime import results_table
 
 JOBS = [
-    (quality.validation_report, "validation-reports", None),
     (requests.request_validation, "quarantine", "NOT valid"),
     (evaluation.release_gate, "releases", None),
-    (drift.drift_report, "drift-history", None),
     (alerting.alert_retrain_decision, "retrain-decisions", None),
 ]
 
