@@ -78,12 +78,13 @@ class ItemBlock:
         return self.owners[postings], np.repeat(at, n) - self.places[postings]
 
 
-def windows(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def windows(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
     """Stretches ``(item, from, to)`` of a text that hold all hits of an item.
-    Hits further apart than half the item's length open a new stretch."""
+    Hits open a new stretch if so many words lie between them that a copy with
+    these words inserted would be less similar than ``least``."""
     order = np.lexsort((starts, items))
     items, starts = items[order], starts[order]
-    slack = lengths[items] // 2 + 2
+    slack = np.ceil(MATCH * (1 - least) / -GAP * lengths[items]).astype(np.int64)
     opens = np.flatnonzero(np.concatenate(([True], (np.diff(items) != 0) | (np.diff(starts) > slack[1:]))))
     for a, b in zip(opens, [*opens[1:], len(items)], strict=True):
         yield int(items[a]), int(starts[a] - slack[a]), int(starts[b - 1] + lengths[items[a]] + slack[a])
@@ -120,7 +121,7 @@ def _search(block: ItemBlock, doc_ids: list, texts: list[str], least: float) ->
     for doc_id, text in zip(doc_ids, texts, strict=True):
         numbers = block.word_numbers(text)
         items, starts = block.hits(numbers)
-        for item, a, b in windows(items, starts, lengths) if len(items) else ():
+        for item, a, b in windows(items, starts, lengths, least) if len(items) else ():
             a, b = max(a, 0), min(b, len(numbers))
             if (len(pairs) + 1) * max(widest, b - a) > CELLS // 8:
                 align()

@@ -108,6 +108,14 @@ def test_benchmark_copies_with_edits(spark):
     assert got.keys() == {(0, 1), (1, 1)} and got[0, 1] == 1 and 0.8 < got[1, 1] < 1
 
 
+def test_benchmark_copy_split_by_a_long_insertion(spark):
+    item, other = _words(40, 11).split(), _words(400, 12).split()
+    split = other[:100] + item[:20] + other[100:126] + item[20:] + other[126:]
+    docs = spark.createDataFrame([(0, " ".join(split)), (1, " ".join(other))], DOCS)
+    got = find_benchmark_copies(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["similarity"]) for r in got] == [(0, pytest.approx((80 - 26) / 80))]
+
+
 def test_languages_and_mixtures(spark):
     own = {"x": "lorem dolor amet sit", "y": "zukk prakk wrukt kzz"}
     rows = [(i, " ".join(random.Random(i).choices(own[k].split(), k=60)), k) for i, k in enumerate("xy" * 20)]
