@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 
 from cardwatch.llm.batches import prepare_workers
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+COMMENT = r"<!--.*?(?:-->|\Z)"
+# A head need not be closed. It ends before the first text or tag that cannot stand in it.
+HEAD = (
+    r"<head(?=[\s/>])[^>]*>(?:\s+|" + COMMENT + r"|<(title|script|style|noscript|noframes|template)\b.*?</\1\s*>"
+    r"|<(?:base|basefont|bgsound|link|meta|html|head)(?=[\s/>])(?:(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)"
+    r"|</(?!(?:head|body|html|br)\b)[a-z][^>]*>|<[!?][^>]*>)*+(?:</head\s*>)?"
+)
+HIDDEN = re.compile(COMMENT + "|" + HEAD + r"|<(script|style|noscript|template)\b.*?(?:</\2\s*>|\Z)", re.I | re.S)
 BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)

@@ -151,6 +151,12 @@ def test_web_records(spark):
     assert b"outlink: http://h/x\r\n" in bytes(own["metadata"]["record"])
 
 
+@pytest.mark.parametrize("rest", ["<body class=x><p>One</p>two", "<p>One</p>two", "One<br>two", "</head><body>One<p>two", "</head>One<p>two</head>"])
+def test_text_after_a_head_with_or_without_end_tag(rest):
+    head = "<html><head><meta content='a > b'>\n<title>T</title><!-- <p> --><script>w('<body>')</script><link rel=x />"
+    assert plain_text(head + rest) == "One\ntwo"
+
+
 def test_nearest_vectors_recall(spark):
     pick = np.random.default_rng(1)
     x = pick.normal(size=(600, 16)) + 3 * pick.normal(size=(6, 16))[pick.integers(0, 6, 600)]
