@@ -3,6 +3,7 @@
 Word trigrams of an item that are rare by the word frequencies of the whole
 corpus are its seeds. A document that holds a seed is aligned with the item by
 the Smith-Waterman method, word by word, around the place where the seed lies.
+Items too short for a trigram are looked up as they are.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from cardwatch.llm.batches import bounded_slices, prepare_workers
 from cardwatch.runtime import stored
 
 WORD = re.compile(r"[^\W_]+")
+# Letters of scripts written without spaces, such as Thai, kana and Chinese: each
+# counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua9e0-\ua9ff\uaa60-\uaa7f\uf900-\ufaff\uff66-\uff9f\U0001aff0-\U0001b16f\U00020000-\U0003ffff]")
 SEED_WORDS = 3
 # A trigram whose words would meet by chance less often than this, per word of
 # text, is rare.
@@ -32,20 +36,53 @@ SLICE_CHARS = 2_000_000
 CELLS = 4_000_000
 
 
+def words_of(text: str) -> list[str]:
+    text = text.lower()
+    return WORD.findall(text if text.isascii() else UNSPACED.sub(r" \g<0> ", text))
+
+
+def matches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all equal pairs of a sorted and another array."""
+    low, high = np.searchsorted(ordered, wanted, "left"), np.searchsorted(ordered, wanted, "right")
+    n = high - low
+    return np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum()), np.repeat(np.arange(len(wanted)), n)
+
+
 class ItemBlock:
     """Benchmark items as arrays of word numbers, with their seeds."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        words = [(key, WORD.findall(text.lower())) for key, text in items]
-        words = [(key, w) for key, w in words if len(w) >= SEED_WORDS]
+        words = [(key, words_of(text)) for key, text in items]
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for _, ws in words for w in ws}))}
-        self.keys = [key for key, _ in words]
-        self.items = [np.array([self.vocabulary[w] for w in ws], np.int64) for _, ws in words]
+        long = [(key, ws) for key, ws in words if len(ws) >= SEED_WORDS]
+        self.keys = [key for key, _ in long]
+        self.items = [np.array([self.vocabulary[w] for w in ws], np.int64) for _, ws in long]
+        short = [(self.short_codes(self.word_numbers(" ".join(ws)))[len(ws) - 1][0], key, len(ws)) for key, ws in words if 0 < len(ws) < SEED_WORDS]
+        short.sort(key=lambda x: x[0])
+        self.short = np.array([code for code, _, _ in short], np.int64)
+        self.short_items = [(key, n) for _, key, n in short]
 
     def word_numbers(self, text: str) -> np.ndarray:
         """Number of each word of a text, -1 for words of no item."""
         get = self.vocabulary.get
-        return np.array([get(w, -1) for w in WORD.findall(text.lower())], np.int64)
+        return np.array([get(w, -1) for w in words_of(text)], np.int64)
+
+    def short_codes(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Code of each word and of each two neighbours, -1 with words of no item."""
+        n = len(self.vocabulary) + 1
+        a, b = numbers[:-1], numbers[1:]
+        return np.where(numbers >= 0, numbers * n, -1), np.where((a >= 0) & (b >= 0), a * n + b + 1, -1)
+
+    def short_hits(self, numbers: np.ndarray) -> list[tuple[object, int, int]]:
+        """Items of one or two words that a text holds, each with its first place
+        there, from word to word."""
+        if not len(self.short):
+            return []
+        codes = self.short_codes(numbers)
+        found, at = matches(self.short, np.concatenate(codes))
+        found, first = np.unique(found, return_index=True)
+        places = at[first] % max(len(numbers), 1)
+        return [(key, p, p + n) for (key, n), p in zip((self.short_items[i] for i in found), places.tolist(), strict=True)]
 
     def trigrams(self, numbers: np.ndarray) -> np.ndarray:
         n = len(self.vocabulary)
@@ -72,10 +109,8 @@ class ItemBlock:
         """Item and first word it would have in the text, for each seed found."""
         grams = self.trigrams(numbers)
         at = np.flatnonzero(grams >= 0)
-        low, high = np.searchsorted(self.seeds, grams[at], "left"), np.searchsorted(self.seeds, grams[at], "right")
-        n = high - low
-        postings = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        return self.owners[postings], np.repeat(at, n) - self.places[postings]
+        postings, found = matches(self.seeds, grams[at])
+        return self.owners[postings], at[found] - self.places[postings]
 
 
 def windows(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
@@ -120,6 +155,7 @@ def _search(block: ItemBlock, doc_ids: list, texts: list[str], least: float) ->
     widest = 0
     for doc_id, text in zip(doc_ids, texts, strict=True):
         numbers = block.word_numbers(text)
+        found.extend((doc_id, key, 1.0, a, b) for key, a, b in block.short_hits(numbers))
         items, starts = block.hits(numbers)
         for item, a, b in windows(items, starts, lengths, least) if len(items) else ():
             a, b = max(a, 0), min(b, len(numbers))
@@ -150,8 +186,9 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_similarit
     and the stretch of words that was aligned, ``from_word`` to ``to_word``.
 
     There is one row per document and item, for its best copy. A similarity of
-    1 is a copy word for word, without regard to case and punctuation. Items
-    with fewer than three words and null texts take no part.
+    1 is a copy word for word, without regard to case and punctuation; items of
+    one or two words count only so. In scripts without spaces each letter is a
+    word. Items without any word and null texts take no part.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -161,7 +198,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_similarit
     found = spark.createDataFrame([], schema)
     for items in _blocks(benchmark):
         block = ItemBlock(items)
-        if not block.items:
+        if not block.vocabulary:
             continue
         shared = spark.sparkContext.broadcast(block)
 

@@ -116,6 +116,14 @@ def test_benchmark_copy_split_by_a_long_insertion(spark):
     assert [(r["doc_id"], r["similarity"]) for r in got] == [(0, pytest.approx((80 - 26) / 80))]
 
 
+def test_benchmark_items_of_few_words_and_without_spaces(spark):
+    texts = ["什么动物会飞?", "我问你:什么动物会飞?鸟。", "Is it Blue  whale, then?", "a whale is blue", "猫", None, ""]
+    items = [(1, texts[0]), (2, "blue whale"), (3, "猫"), (4, "?"), (5, "Blue Whale!"), (6, "then")]
+    got = find_benchmark_copies(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r)[:3] for r in got} == {(0, 1, 1), (1, 1, 1), (2, 2, 1), (2, 5, 1), (2, 6, 1), (4, 3, 1)}
+    assert {tuple(r)[3:] for r in got if r["item_id"] == 2} == {(2, 4)}
+
+
 def test_languages_and_mixtures(spark):
     own = {"x": "lorem dolor amet sit", "y": "zukk prakk wrukt kzz"}
     rows = [(i, " ".join(random.Random(i).choices(own[k].split(), k=60)), k) for i, k in enumerate("xy" * 20)]
