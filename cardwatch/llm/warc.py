@@ -16,6 +16,7 @@ from uuid import NAMESPACE_URL, uuid5
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import prepare_workers
 
@@ -33,6 +34,8 @@ TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"[^\S\n]+")
 
+# What a stored response may bring along.
+SOURCE_COLUMNS = ("record_id", "date", "headers", "payload_digest")
 RECORDS = "page_id long, record_type string, record_id string, refers_to string, target_uri string, content_type string, source_digest string, block_digest string, content_length long, record binary"
 
 
@@ -70,20 +73,29 @@ def warc_record(headers: list[tuple[str, str]], block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + head.encode("utf-8", "replace") + b"\r\n" + block + b"\r\n\r\n"
 
 
-def derived_records(page_id: int | None, url: str | None, page: str | None, date: str) -> list[tuple]:
+def header_lines(headers: str | None) -> list[str]:
+    """Lines of an HTTP header block, each continued line as one."""
+    return [line.strip() for line in re.sub(r"\r?\n[ \t]+", " ", headers or "").split("\n") if line.strip()]
+
+
+def derived_records(
+    page_id: int | None, url: str | None, page: str | None, record_id: str | None, date: str | None, headers: str | None, payload_digest: str | None, default_date: str
+) -> list[tuple]:
     """The metadata and the conversion record of one response."""
     target, source = _one_line(url or ""), (page or "").encode("utf-8", "replace")
-    response = f"<urn:uuid:{uuid5(NAMESPACE_URL, f'response {page_id} {url}')}>"
-    source_digest = digest(source)
-    fields = [("source-payload-digest", source_digest), ("source-length", str(len(source))), *page_fields(target, page or "")]
+    response = "".join((record_id or "").split()) or f"<urn:uuid:{uuid5(NAMESPACE_URL, f'response {page_id} {url}')}>"
+    date = "".join((date or "").split()) or default_date
+    source_digest = "".join((payload_digest or "").split()) or digest(source)
+    fields = [("source-payload-digest", source_digest), ("source-length", str(len(source)))]
+    fields += [*(("source-header", line) for line in header_lines(headers)), *page_fields(target, page or "")]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in fields).encode("utf-8", "replace")
     rows = []
     for kind, content_type, block in (("metadata", "application/warc-fields", metadata), ("conversion", "text/plain; charset=utf-8", plain_text(page or "").encode("utf-8", "replace"))):
-        record_id, block_digest = f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{kind} {response}')}>", digest(block)
-        headers = [("WARC-Type", kind), ("WARC-Record-ID", record_id), ("WARC-Refers-To", response), ("WARC-Date", date), ("WARC-Block-Digest", block_digest), ("Content-Type", content_type)]
+        own_id, block_digest = f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{kind} {response}')}>", digest(block)
+        own = [("WARC-Type", kind), ("WARC-Record-ID", own_id), ("WARC-Refers-To", response), ("WARC-Date", date), ("WARC-Block-Digest", block_digest), ("Content-Type", content_type)]
         if target:
-            headers.insert(3, ("WARC-Target-URI", target))
-        rows.append((page_id, kind, record_id, response, url, content_type, source_digest, block_digest, len(block), warc_record(headers, block)))
+            own.insert(3, ("WARC-Target-URI", target))
+        rows.append((page_id, kind, own_id, response, url, content_type, source_digest, block_digest, len(block), warc_record(own, block)))
     return rows
 
 
@@ -91,18 +103,21 @@ def derive_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> Data
     """Two rows for each row of ``pages`` (``page_id, url, html``), in the
     columns of ``RECORDS``; ``record`` is the whole WARC record.
 
-    Record ids follow from ``page_id`` and ``url``, so that a rerun gives the same
-    ones. ``date`` is the capture date to carry over, as the pages have none.
-    Null pages give an empty text; records of null URLs have no target header.
+    ``pages`` may also have these string columns of the stored response, which are
+    carried over: ``record_id`` and ``date`` as in its WARC headers, ``headers``,
+    its HTTP header block, and ``payload_digest``. Where one is absent or null, the
+    id follows from ``page_id`` and ``url``, so that a rerun gives the same one, the
+    date is the argument ``date``, and the digest is that of ``html``. Null pages give an empty text; records of null URLs have no target header.
     """
     prepare_workers(pages.sparkSession)
     names = [field.split()[0] for field in RECORDS.split(", ")]
+    source = [F.col(c) if c in pages.columns else F.lit(None).cast("string").alias(c) for c in SOURCE_COLUMNS]
 
     def derive(frames):
         for frame in frames:
             ids = [None if pd.isna(i) else int(i) for i in frame["page_id"]]
             for lo in range(0, len(frame), 500):
-                part = zip(ids[lo : lo + 500], frame["url"][lo : lo + 500], frame["html"][lo : lo + 500], strict=True)
+                part = zip(ids[lo : lo + 500], *(frame[c][lo : lo + 500] for c in ("url", "html", *SOURCE_COLUMNS)), strict=True)
                 yield pd.DataFrame([row for page in part for row in derived_records(*page, date)], columns=names).astype({"page_id": "Int64"})
 
-    return pages.select("page_id", "url", "html").mapInPandas(derive, RECORDS)
+    return pages.select("page_id", "url", "html", *source).mapInPandas(derive, RECORDS)

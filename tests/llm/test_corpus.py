@@ -165,6 +165,20 @@ def test_text_after_a_head_with_or_without_end_tag(rest):
     assert plain_text(head + rest) == "One\ntwo"
 
 
+def test_web_records_carry_over_what_the_response_has(spark):
+    # Made-up responses: one with its own id, date, headers and digest, one without.
+    rows = [(1, "http://h/", "<p>x", "<urn:uuid:1>", "2024-05-06T07:08:09Z", "HTTP/1.1 200 OK\r\nServer: a\r\n b\r\n\r\n", "sha1:ABC"), (2, "http://h/", "<p>x", None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, record_id string, date string, headers string, payload_digest string")
+    got = {(r["page_id"], r["record_type"]): r for r in derive_records(pages).collect()}
+    for kind in ("metadata", "conversion"):
+        own, record = got[1, kind], bytes(got[1, kind]["record"])
+        assert own["refers_to"] == "<urn:uuid:1>" and own["source_digest"] == "sha1:ABC"
+        assert b"WARC-Refers-To: <urn:uuid:1>\r\n" in record and b"WARC-Date: 2024-05-06T07:08:09Z\r\n" in record
+    assert b"source-header: HTTP/1.1 200 OK\r\nsource-header: Server: a b\r\n" in bytes(got[1, "metadata"]["record"])
+    plain = {r["record_type"]: r for r in derive_records(pages.select("page_id", "url", "html")).where("page_id = 2").collect()}
+    assert all(plain[kind] == got[2, kind] for kind in plain) and b"WARC-Date: 1970" in bytes(plain["metadata"]["record"])
+
+
 def test_nearest_vectors_recall(spark):
     pick = np.random.default_rng(1)
     x = pick.normal(size=(600, 16)) + 3 * pick.normal(size=(6, 16))[pick.integers(0, 6, 600)]
