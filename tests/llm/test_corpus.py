@@ -7,6 +7,7 @@ import os
 import random
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from cardwatch.llm import hash_index, repeats, simhash, source_mix, token_planes
@@ -179,6 +180,18 @@ def test_web_records_carry_over_what_the_response_has(spark):
     assert all(plain[kind] == got[2, kind] for kind in plain) and b"WARC-Date: 1970" in bytes(plain["metadata"]["record"])
 
 
+def test_pipeline_keeps_clean_documents_without_an_id(spark, tmp_path):
+    a, b, c, item = _words(200, 20), _words(200, 21), _words(200, 22), _words(40, 23)
+    rows = [(5, a), (7, a + " end"), (None, a), (None, b), (None, b), (None, b.upper()), (None, c + " " + item), (8, _words(200, 24) + item), (9, c[:300])]
+    docs = spark.createDataFrame(rows, DOCS)
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    got = [(r["doc_id"], r["text"].lower()) for r in single.collect()]
+    assert sorted(got, key=str) == sorted([(5, a), (None, b), rows[6], rows[7], rows[8]], key=str)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_copies(spark, single, str(tmp_path)).collect()
+    assert sorted(((r["doc_id"], r["text"].lower()) for r in clean), key=str) == sorted([(5, a), (None, b), rows[8]], key=str)
+
+
 def test_nearest_vectors_recall(spark):
     pick = np.random.default_rng(1)
     x = pick.normal(size=(600, 16)) + 3 * pick.normal(size=(6, 16))[pick.integers(0, 6, 600)]
