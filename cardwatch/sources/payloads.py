@@ -128,20 +128,25 @@ def route(alertname: Column, severity: Column):
 
 
 ROUTE_SCHEMA = "payload_id long, pos int, notify boolean"
-
-
-def _suppress_repeats(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["received_at", "payload_id", "pos"], kind="mergesort")
-    last = None
-    notify = []
-    for t, rep in zip(pdf["received_at"], pdf["repeat_interval_s"]):
-        secs = pd.Timestamp(t).value / 1e9
-        if last is None or secs - last >= rep:
-            notify.append(True)
-            last = secs
-        else:
-            notify.append(False)
-    return pd.DataFrame({"payload_id": pdf["payload_id"].astype("int64"), "pos": pdf["pos"].astype("int32"), "notify": notify})
+ROUTE_GROUP = ["_g_alertname", "_g_severity", "_g_team"]
+
+
+def _suppress_repeats(frames):
+    """Decide in order of group and time; only the last notification of the
+    current group is kept from one batch to the next."""
+    group, last = None, None
+    for pdf in frames:
+        notify = []
+        for *key, t, rep in zip(*(pdf[c] for c in ROUTE_GROUP), pdf["received_at"], pdf["repeat_interval_s"]):
+            if key != group:
+                group, last = key, None
+            secs = pd.Timestamp(t).value / 1e9
+            if last is None or secs - last >= rep:
+                notify.append(True)
+                last = secs
+            else:
+                notify.append(False)
+        yield pd.DataFrame({"payload_id": pdf["payload_id"].astype("int64"), "pos": pdf["pos"].astype("int32"), "notify": notify})
 
 
 def routing(payloads: DataFrame) -> DataFrame:
@@ -153,9 +158,8 @@ def routing(payloads: DataFrame) -> DataFrame:
                  wait.alias("group_wait_s"), repeat.alias("repeat_interval_s"))
     group = [F.coalesce(F.col(c), F.lit("\u0000")).alias(f"_g_{c}") for c in ("alertname", "severity", "team")]
     keyed = a.select("*", *group)
-    flags = keyed.groupBy("_g_alertname", "_g_severity", "_g_team").applyInPandas(
-        lambda pdf: _suppress_repeats(pdf), ROUTE_SCHEMA
-    )
+    ordered = keyed.repartition(*ROUTE_GROUP).sortWithinPartitions(*ROUTE_GROUP, F.col("received_at").asc_nulls_last(), "payload_id", "pos")
+    flags = ordered.mapInPandas(_suppress_repeats, ROUTE_SCHEMA)
     return a.join(flags, ["payload_id", "pos"]).select(
         "payload_id", "pos", "alertname", "severity", "receiver", "group_wait_s", "repeat_interval_s", "notify"
     )

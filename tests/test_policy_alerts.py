@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import random
 
+import pandas as pd
 import pytest
 from conftest import check_against_sql, data_dir
 
@@ -152,3 +153,11 @@ def test_one_long_sequence_decides_like_one_event_at_a_time(spark):
     history = df.where(df["event_id"].isin([e[0] for e in distinct])).selectExpr("'m' AS model_id", "ts", "0 AS days_elapsed", "recall", "auc", "max_psi")
     model = sorted(pol.policy_decisions(history, {"hybrid": pol.POLICIES["hybrid"]}).collect(), key=lambda r: r["ts"])
     assert [r["fired"] for r in model] == _brute_decisions(distinct)
+
+
+def test_repeats_are_suppressed_across_batches():
+    # Made-up alerts: group a goes on in the second batch, where group b begins.
+    rows = [("a", 0), ("a", 50), ("a", 100), ("a", 150), ("a", 210), ("b", 215), ("b", 220)]
+    alerts = pd.DataFrame([(g, "", "", pd.Timestamp(t, unit="s"), 100, i, 0) for i, (g, t) in enumerate(rows)], columns=[*pl.ROUTE_GROUP, "received_at", "repeat_interval_s", "payload_id", "pos"])
+    got = pd.concat(pl._suppress_repeats(iter([alerts[:3], alerts[3:]])))
+    assert got["notify"].tolist() == [True, False, True, False, True, True, False]
