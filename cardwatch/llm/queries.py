@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.bounded_kmeans import cluster_vectors
 from cardwatch.llm.decontaminate import find_benchmark_copies
 from cardwatch.llm.hash_index import nearest_vectors
 from cardwatch.llm.language import fit_language_model, language_of
+from cardwatch.llm.metric_tree import largest_products
+from cardwatch.llm.periodic_runs import collapse_runs
 from cardwatch.llm.repeats import remove_repeats
 from cardwatch.llm.simhash import near_duplicates
 from cardwatch.llm.source_mix import mix_report
@@ -99,3 +103,48 @@ def web_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that occurred before."""
     return remove_repeats(_table(spark, data_dir, "documents", "doc_id", "text")).drop("kept")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each of ``doc_id, text``, the longest run, and hashes
+    of all runs and of the text with each run collapsed to its first period."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    found = collapse_runs(docs).withColumn("longest", longest)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def _whole(factor: int) -> Column:
+    """Components of ``embedding`` times ``factor``, rounded down. Those that aren't
+    finite stay."""
+
+    def scaled(x: Column) -> Column:
+        x = x.cast("double") * factor
+        return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
+
+    return F.transform("embedding", scaled)
+
+
+def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding, in 256ths."""
+    vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding").select("vec_id", _whole(256).alias("embedding"))
+    return largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, clusters: int = 16, rounds: int = 3) -> DataFrame:
+    """Clusters of all embeddings of 64 components, in 64ths. They start from vectors
+    chosen by a hash of their ids."""
+    finite = "size(embedding) = 64 and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding").where(finite).select("vec_id", _whole(64).alias("vector"))
+    chance = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    start = np.array([r["vector"] for r in vectors.orderBy(chance, "vector").limit(clusters).collect()])
+    return cluster_vectors(vectors, start, rounds)
