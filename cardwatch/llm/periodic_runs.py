@@ -146,6 +146,8 @@ def find_runs(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     first = offsets[:-1] - offsets[0] + np.arange(len(sizes)) + 1
     at, period = _grid_pairs(joined, int(sizes.max(initial=0)))
     document = np.searchsorted(first, at, side="right") - 1
+    inside = np.searchsorted(first, at + period, side="right") - 1 == document
+    at, period, document = at[inside], period[inside], document[inside]
     some = np.unique(document)
     # Only documents with a candidate are indexed.
     spans = [joined[first[d] - 1 : first[d] + sizes[d]] for d in some]

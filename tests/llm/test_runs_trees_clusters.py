@@ -49,6 +49,13 @@ def test_runs_match_brute_force(seed):
     assert got == [(i, *run) for i, d in enumerate(documents) for run in _runs(d)]
 
 
+def test_words_shared_by_neighbouring_documents_are_no_runs():
+    for before in range(40):
+        documents = [range(200, 200 + before), [7, 8, 9], [20, 21], [7, 8, 9], range(300, 340)]
+        offsets = np.cumsum([0] + [len(d) for d in documents])
+        assert not len(periodic_runs.find_runs(np.concatenate([np.array(d, np.int64) for d in documents]), offsets)[0])
+
+
 def test_common_extensions():
     words = np.array([*_loops(4), *_loops(5), *_loops(4), 99])
     a, b = np.triu_indices(len(words), 1)
