@@ -50,8 +50,8 @@ def test_runs_match_brute_force(seed):
 
 
 def test_words_shared_by_neighbouring_documents_are_no_runs():
-    for before in range(40):
-        documents = [range(200, 200 + before), [7, 8, 9], [20, 21], [7, 8, 9], range(300, 340)]
+    for before in range(140):
+        documents = [range(1000, 1000 + before), [7, 8, 9], range(20, 60), [7, 8, 9], range(300, 500)]
         offsets = np.cumsum([0] + [len(d) for d in documents])
         assert not len(periodic_runs.find_runs(np.concatenate([np.array(d, np.int64) for d in documents]), offsets)[0])
 
