@@ -46,13 +46,38 @@ def _logits(bias: float, weights: np.ndarray, factors: np.ndarray, rows: np.ndar
     return bias + segment_sums(weights[rows], offsets) + pairs, sums
 
 
+def paired_terms(flat: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, common: np.ndarray, least_z: float) -> np.ndarray:
+    """Which of the ``common`` buckets go together with another one differently in the
+    two classes: where their covariances lie ``least_z`` standard errors apart."""
+    column = np.full(BUCKETS, -1)
+    column[common] = np.arange(len(common))
+    at, offsets, classes = column[flat], np.concatenate(([0], np.cumsum(sizes))), []
+    for own in (toxic, ~toxic):
+        together, rows = np.zeros((len(common), len(common)), np.float32), np.flatnonzero(own)
+        for part in np.array_split(rows, len(rows) // 1000 + 1):
+            present = np.zeros((len(part), len(common)), np.float32)
+            for i, r in enumerate(part):
+                terms = at[offsets[r] : offsets[r + 1]]
+                present[i, terms[terms >= 0]] = 1
+            together += present.T @ present
+        together /= len(rows)
+        share = together.diagonal().copy()
+        classes.append((together - np.outer(share, share), np.outer(share * (1 - share), share * (1 - share)) / len(rows)))
+    (one, one_error), (zero, zero_error) = classes
+    apart = np.abs(one - zero) >= least_z * np.sqrt(one_error + zero_error + 1e-9)
+    np.fill_diagonal(apart, False)
+    return apart.any(axis=1)
+
+
 def fit_factorization_machine(
-    terms: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int = 60, rate: float = 0.02, decay: float = 2e-3, min_z: float = 3.5, seed: int = 7
+    terms: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int = 60, rate: float = 0.02, decay: float = 2e-3, min_z: float = 3.5, min_share: float = 0.02, pair_z: float = 20, seed: int = 7
 ) -> FactorizationMachine:
     """Fit on the bucket sets of labelled texts.
 
-    Only buckets whose frequency differs between the classes by ``min_z``
-    standard errors get parameters. With no rows or one class, the score is the
+    Buckets get parameters if their frequency differs between the classes by ``min_z``
+    standard errors, or if they are in ``min_share`` of the rows and come together with
+    another such bucket more in one class than in the other, by ``pair_z`` standard
+    errors, even if each alone tells nothing. With no rows or one class, the score is the
     smoothed share of that class.
     """
     labels = np.asarray(labels, np.float64)
@@ -67,7 +92,10 @@ def fit_factorization_machine(
     in_zero = np.bincount(flat, minlength=BUCKETS) - in_one
     p, q, both = in_one / ones, in_zero / (len(labels) - ones), (in_one + in_zero + 1) / (len(labels) + 2)
     z = (p - q) / np.sqrt(both * (1 - both) * (1 / ones + 1 / (len(labels) - ones)))
-    chosen = np.flatnonzero((np.abs(z) >= min_z) & (in_one + in_zero >= 3))
+    telling = (np.abs(z) >= min_z) & (in_one + in_zero >= 3)
+    common = np.flatnonzero(in_one + in_zero >= max(3, min_share * len(labels)))
+    telling[common[paired_terms(flat, sizes, labels > 0, common, pair_z)]] = True
+    chosen = np.flatnonzero(telling)
     position[:] = len(chosen)
     position[chosen] = np.arange(len(chosen))
 
