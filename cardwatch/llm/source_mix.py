@@ -169,12 +169,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype="object")
 
-    columns = docs.columns
-    # Exact copies of a row share one list of takes.
-    single = docs.withColumn("mix_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "mix_hash"])
-    takes = takes.withColumnRenamed("doc_id", "mix_doc")
-    joined = single.join(takes, F.col("doc_id").eqNullSafe(F.col("mix_doc")) & (F.col("mix_hash") == F.col("text_hash")))
-    mixed = joined.select(*columns, F.explode("mix_takes").alias("mix_stretches")).withColumn("text", stretches_of("text", "mix_stretches"))
-    if "n_chars" in columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*columns)
+    # As one struct, the columns of docs can't clash with those of the mix. Exact
+    # copies of a row share one list of takes.
+    single = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash")).dropDuplicates(["own_id", "own_hash"])
+    joined = single.join(takes, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")))
+    mixed = joined.select("row", F.explode("mix_takes").alias("stretches")).select("row", stretches_of("row.text", "stretches").alias("mixed"))
+    new = {"text": F.col("mixed")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("mixed").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
