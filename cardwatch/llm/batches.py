@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from cardwatch.runtime import ship_package
@@ -22,6 +25,16 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_ROWS, TEXTS)
 
 
+def release_memory() -> None:
+    """Give memory that was freed back to the system. Python workers outlive their
+    tasks, and what the allocator keeps would add up over those waiting for work."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:  # only some C libraries have it
+        trim(0)
+
+
 def bounded_slices(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
     """Cut a batch into consecutive slices of about ``limit`` characters, so
     that memory follows the limit and not the number of rows in the batch. A

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import bounded_slices, prepare_workers, segment_sums
+from cardwatch.llm.batches import bounded_slices, prepare_workers, release_memory, segment_sums
 
 UNKNOWN = "und"
 # Letters fall into 97 classes (one letter each within one alphabet); class 0
@@ -167,6 +167,7 @@ def language_of(docs: DataFrame, text: Column | str, model: LanguageModel, penal
         rows = []
         for lo, hi in bounded_slices([len(t) for t in values], SLICE_CHARS):
             rows += identify(values[lo:hi], shared.value, penalty)
+        release_memory()
         return pd.DataFrame(rows, columns=["lang_pred", "score", "languages", "proportions"])
 
     return predict(text)

@@ -14,6 +14,9 @@ documents that end in the block. Shards are in document order.
 from __future__ import annotations
 
 import os
+import re
+import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,11 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import bounded_slices, prepare_workers, segment_sums
+from cardwatch.llm.batches import bounded_slices, prepare_workers, release_memory
 
 BLOCK_IDS = 1 << 16
 SLICE_BYTES = 4_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
+PLAIN = re.compile("[a-z]+").fullmatch
 
 BLOCKS = "shard int, block int, first_id long, n_ids int, plane_bytes array<int>, planes array<binary>, doc_ids array<long>, doc_tokens array<long>"
 BLOCK_SCHEMA = pa.schema(
@@ -54,39 +58,54 @@ def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+    return Tokenizer.from_str(definition)
 
 
-def encode(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, each with ``end_id`` appended, and the number
-    of ids per text.
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    For tokenizers that drop white space and look at one word at a time. Each
-    distinct word is then encoded once, which gives the same ids as the whole
-    text. A null text is empty.
+
+class WordEncoder:
+    """Encodes texts with ``end_id`` appended to each.
+
+    For tokenizers that drop white space, lower-case, look at one word at a time and
+    part letters from punctuation. Each distinct word is then encoded once, which gives
+    the same ids as the whole text. The words known so far belong to the encoder, so
+    that a worker frees them with its task.
     """
-    tokenizer, known = _tokenizer(definition)
-    texts = pc.fill_null(texts, "")
-    if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
-        texts = pc.ascii_lower(texts)
-    words = pc.ascii_split_whitespace(texts)
-    flat = words.flatten().dictionary_encode()
-    distinct = flat.dictionary.to_pylist()
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    new = [w for w in distinct if w not in known]
-    for lo in range(0, len(new), 20_000):
-        part = new[lo : lo + 20_000]
-        known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
-    pieces = [known[w] for w in distinct] + [np.array([end_id], "<u4").tobytes()]
-    vocabulary = np.frombuffer(b"".join(pieces), "<u4")
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-    offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    stream = np.insert(flat.indices.to_numpy().astype(np.int64), offsets[1:], len(distinct))
-    n = lengths[stream]
-    before = np.cumsum(n) - n
-    ids = vocabulary[np.repeat((np.cumsum(lengths) - lengths)[stream] - before, n) + np.arange(n.sum())]
-    return ids, segment_sums(n, offsets + np.arange(len(offsets)))
+
+    def __init__(self, definition: str, end_id: int):
+        self.tokenizer, self.end = _tokenizer(definition), _packed([end_id])
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        # Plain letters pass the tokenizer's first steps unchanged.
+        plain, others = [w for w in new if PLAIN(w)], [w for w in new if not PLAIN(w)]
+        tokenize = self.tokenizer.model.tokenize
+        self.known.update((w, _packed([t.id for t in tokenize(w)])) for w in plain)
+        for lo in range(0, len(others), 20_000):
+            part = others[lo : lo + 20_000]
+            self.known.update(zip(part, (_packed(e.ids) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row and the number of ids per text. A null text is
+        empty."""
+        texts = pc.fill_null(texts, "")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case and stay whole
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([!-/:-@\[-`{-~])", r"\1 \2")
+        words = pc.ascii_split_whitespace(texts)
+        flat = words.flatten().dictionary_encode()
+        distinct = flat.dictionary.to_pylist()
+        self._learn(distinct)
+        pieces = pa.array([*(self.known[w] for w in distinct), self.end], pa.large_binary())
+        ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
+        stream = pieces.take(pa.array(np.insert(flat.indices.to_numpy(), ends, len(distinct))))
+        bounds = np.frombuffer(stream.buffers()[1], np.int64)[: len(stream) + 1] // 4
+        ids = np.frombuffer(stream.buffers()[2] or b"", "<u4")[: bounds[-1]]
+        return ids, np.diff(bounds[np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))])
 
 
 def write_token_planes(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, block_ids: int = BLOCK_IDS) -> None:
@@ -101,6 +120,7 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
     def blocks(batches):
         shard, block, first = TaskContext.get().partitionId(), 0, 0
+        encoder = WordEncoder(definition.value, end_id)
         # Ids not yet written, and the documents that end among them: key,
         # number of ids and end position in the shard.
         ids, keys, sizes, ends = np.empty(0, "<u4"), [], [], np.empty(0, np.int64)
@@ -116,13 +136,15 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
             for lo, hi in bounded_slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), SLICE_BYTES):
-                new, n = encode(texts.slice(lo, hi - lo), definition.value, end_id)
+                new, n = encoder.encode(texts.slice(lo, hi - lo))
                 ends = np.concatenate([ends, first + len(ids) + np.cumsum(n)])
                 ids, keys, sizes = np.concatenate([ids, new]), keys + doc_ids[lo:hi], sizes + n.tolist()
                 while len(ids) >= block_ids:
                     yield cut(block_ids)
         if len(ids):
             yield cut(len(ids))
+        del encoder
+        release_memory()
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text").asc()]
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
@@ -139,15 +161,25 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).select("shard", F.coalesce(before, F.lit(0)).alias("shard_start"))
 
-    def documents(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("block")
-        ids = np.concatenate([from_planes(planes) for planes in frame["planes"]])
-        sizes = np.concatenate([np.asarray(x, np.int64) for x in frame["doc_tokens"]])
-        doc_ids = [i for x in frame["doc_ids"] for i in x]
-        starts = np.cumsum(sizes) - sizes
-        return pd.DataFrame({"shard": frame["shard"].iloc[0], "doc_id": pd.array(doc_ids, "Int64"), "shard_offset": starts, "n_tokens": sizes, "ids": [ids[a : a + n].astype("<u4").tobytes() for a, n in zip(starts, sizes, strict=True)]})
-
-    found = blocks.select("shard", "block", "planes", "doc_ids", "doc_tokens").groupBy("shard").applyInPandas(documents, "shard int, doc_id long, shard_offset long, n_tokens long, ids binary")
+    def documents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Ids of the document that goes on in the next block; a shard ends with
+        # a document.
+        open_ids: list[np.ndarray] = []
+        for frame in frames:
+            for block in frame.itertuples(index=False):
+                start = block.first_id - sum(map(len, open_ids))
+                open_ids.append(from_planes(block.planes))
+                sizes = np.asarray(block.doc_tokens, np.int64)
+                if not len(sizes):
+                    continue
+                ids, ends = np.concatenate(open_ids), np.cumsum(sizes)
+                open_ids = [ids[ends[-1] :]]
+                texts = [ids[a:b].astype("<u4").tobytes() for a, b in zip(ends - sizes, ends, strict=True)]
+                yield pd.DataFrame({"shard": block.shard, "doc_id": pd.array(list(block.doc_ids), "Int64"), "shard_offset": start + ends - sizes, "n_tokens": sizes, "ids": texts})
+        release_memory()
+
+    in_order = blocks.select("shard", "block", "first_id", "planes", "doc_ids", "doc_tokens").repartition("shard").sortWithinPartitions("shard", "block")
+    found = in_order.mapInPandas(documents, "shard int, doc_id long, shard_offset long, n_tokens long, ids binary")
     return found.join(F.broadcast(shards), "shard").select("doc_id", (F.col("shard_start") + F.col("shard_offset")).alias("start"), "n_tokens", "ids")
 
 

@@ -144,6 +144,15 @@ def test_toxicity_learns_a_pair_of_terms(spark):
     assert [s >= 0.5 for s in got] == [False, False, True, False, False]
 
 
+def test_toxicity_learns_terms_that_tell_nothing_alone(spark):
+    # Made-up labels: toxic are texts with both words or neither.
+    rows = [(i, _words(8, i) + " red" * (i % 2) + " sky" * (i // 2 % 2), int(i % 4 in (0, 3))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, DOCS + ", toxic int")
+    asked = spark.createDataFrame([(0, "red thing"), (1, "sky thing"), (2, "red sky"), (3, "thing")], DOCS)
+    got = [r[0] for r in asked.orderBy("doc_id").select(toxicity_of(asked, "text", fit_toxicity(docs))).collect()]
+    assert [s >= 0.5 for s in got] == [False, False, True, True]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x", "block"), ("net", "", "block")], "host string, path string, verdict string")
     urls = ["http://A.com/xy?q", "http://b.a.com/y", "https://c.net", "http://bada.com/x", "nothing", None, "http://com"]
@@ -192,6 +201,27 @@ def test_pipeline_keeps_clean_documents_without_an_id(spark, tmp_path):
     assert sorted(((r["doc_id"], r["text"].lower()) for r in clean), key=str) == sorted([(5, a), (None, b), rows[8]], key=str)
 
 
+def test_pipeline_with_clashing_columns(spark, tmp_path):
+    item = _words(40, 30)
+    clashing = ["copy", "key", "row", "stand_in", "mix_doc", "mix_takes", "text_hash", "number", "own_id", "n"]
+    docs = spark.createDataFrame([(i, _words(100, i) + item * (i == 3), "a", *clashing) for i in [*range(8), None]], DOCS + ", source string, " + ", ".join(f"{c} string" for c in clashing))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path)) if stage is not corpus_pipeline.keep_identified_languages else docs
+    rows = docs.collect()
+    assert {r["doc_id"] for r in rows} == {*range(8), None} - {3}
+    assert all([r[c] for c in clashing] == clashing for r in rows)
+
+
+def test_token_planes_of_documents_longer_than_blocks(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(i, _words(n, i)) for i, n in enumerate([3, 900, 0, 1, 400])], DOCS)
+    token_planes.write_token_planes(docs, str(tmp_path / "t"), path, block_ids=50)
+    got = token_planes.read_documents(spark, str(tmp_path / "t")).orderBy("doc_id").collect()
+    encoder = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
+    assert [np.frombuffer(r["ids"], "<u4").tolist() for r in got] == [[*encoder.encode(r["text"]).ids, 1] for r in docs.orderBy("doc_id").collect()]
+
+
 def test_nearest_vectors_recall(spark):
     pick = np.random.default_rng(1)
     x = pick.normal(size=(600, 16)) + 3 * pick.normal(size=(6, 16))[pick.integers(0, 6, 600)]
