@@ -37,14 +37,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     Repeated rows of one ``doc_id`` all stay or go. Of a group whose rows all lack
     a ``doc_id``, one row stays."""
     stand_in = F.xxhash64("text", F.lit("no doc_id"))
-    unnamed = docs.where("doc_id is null").withColumn("stand_in", stand_in).dropDuplicates(["stand_in"])
+    unnamed = docs.where("doc_id is null").select(F.struct("*").alias("row"), stand_in.alias("stand_in")).dropDuplicates(["stand_in"])
     groups = near_duplicates(docs.select(F.coalesce("doc_id", stand_in).alias("doc_id"), "text"), words=4, max_bits=4)
     marked = groups.join(unnamed.select(F.col("stand_in").alias("doc_id"), F.lit(True).alias("unnamed")), "doc_id", "left")
     first = F.min(F.struct(F.coalesce("unnamed", F.lit(False)).alias("unnamed"), "doc_id")).alias("first")
     kept = stored(marked.groupBy("component_id").agg(first).select("first.*"), "kept")
     named = docs.join(kept.where("not unnamed"), "doc_id", "left_semi")
     others = unnamed.join(kept.where("unnamed").select(F.col("doc_id").alias("stand_in")), "stand_in", "left_semi")
-    return named.select(docs.columns).unionByName(others.select(docs.columns))
+    return named.select(docs.columns).unionByName(others.select("row.*"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
     # Rows without a doc_id are told apart by their text.
     key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
     copies = find_benchmark_copies(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    found = stored(copies.select(F.col("doc_id").alias("copy")).distinct(), "copies")
-    return docs.join(found, key == F.col("copy"), "left_anti").select(docs.columns)
+    found = stored(copies.select(F.col("doc_id").alias("key")).distinct(), "copies")
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(found, "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
