@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ctypes
-import gc
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -28,7 +27,6 @@ def prepare_workers(spark: SparkSession) -> None:
 def release_memory() -> None:
     """Give memory that was freed back to the system. Python workers outlive their
     tasks, and what the allocator keeps would add up over those waiting for work."""
-    gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:  # only some C libraries have it

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import bounded_slices, prepare_workers
+from cardwatch.llm.batches import bounded_slices, prepare_workers, release_memory
 from cardwatch.runtime import stored
 
 WORD = re.compile(r"[^\W_]+")
@@ -207,6 +207,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_similarit
             for frame in frames:
                 for text in frame["text"]:
                     counts += np.bincount(shared.value.word_numbers(text) + 1, minlength=len(counts))
+            release_memory()
             used = np.flatnonzero(counts)
             yield pd.DataFrame({"word": used, "n": counts[used]})
 
@@ -221,6 +222,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_similarit
                 ids, values = frame["doc_id"].astype(object).where(frame["doc_id"].notna(), None).tolist(), frame["text"].tolist()
                 for lo, hi in bounded_slices([len(t) for t in values], SLICE_CHARS):
                     yield _search(ready.value, ids[lo:hi], values[lo:hi], least_similarity)
+                release_memory()
 
         found = found.unionByName(stored(texts.mapInPandas(search, schema), "copies"))
         shared.unpersist()

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import prepare_workers
+from cardwatch.llm.batches import prepare_workers, release_memory
 from cardwatch.llm.components import connected_components
 from cardwatch.runtime import stored
 
@@ -50,7 +50,9 @@ def fingerprint_of(text: Column | str, words: int = 4) -> Column:
 
     @F.pandas_udf("long")
     def compute(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, words) for t in texts.tolist()], np.uint64).view(np.int64))
+        prints = np.array([fingerprint(t, words) for t in texts.tolist()], np.uint64).view(np.int64)
+        release_memory()
+        return pd.Series(prints)
 
     return compute(text)
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.batches import prepare_workers
+from cardwatch.llm.batches import prepare_workers, release_memory
 from cardwatch.operators.ordering import running_totals
 from cardwatch.runtime import stored
 
@@ -167,6 +167,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
                 words = [m.span() for m in re.finditer(WORD, text)]
                 text = "\n".join(text[words[x["first_word"]][0] : words[x["first_word"] + x["words"] - 1][1]] for x in own)
             out.append(text)
+        release_memory()
         return pd.Series(out, dtype="object")
 
     # As one struct, the columns of docs can't clash with those of the mix. Exact

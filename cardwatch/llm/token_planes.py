@@ -32,8 +32,10 @@ from cardwatch.llm.batches import bounded_slices, prepare_workers, release_memor
 
 BLOCK_IDS = 1 << 16
 SLICE_BYTES = 4_000_000
-CACHED_WORDS = 250_000
-PLAIN = re.compile("[a-z]+").fullmatch
+CACHED_WORDS = 400_000
+# Lower-case letters that no normalisation changes.
+LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+PLAIN = re.compile(f"[{LETTERS}]+").fullmatch
 
 BLOCKS = "shard int, block int, first_id long, n_ids int, plane_bytes array<int>, planes array<binary>, doc_ids array<long>, doc_tokens array<long>"
 BLOCK_SCHEMA = pa.schema(
@@ -76,16 +78,21 @@ class WordEncoder:
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer, self.end = _tokenizer(definition), _packed([end_id])
+        # What the model gets to see of each letter.
+        self.seen_as = {ord(c): "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in LETTERS}
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        # Plain letters pass the tokenizer's first steps unchanged.
-        plain, others = [w for w in new if PLAIN(w)], [w for w in new if not PLAIN(w)]
-        tokenize = self.tokenizer.model.tokenize
-        self.known.update((w, _packed([t.id for t in tokenize(w)])) for w in plain)
+        tokenize, others = self.tokenizer.model.tokenize, []
+        for word in words:
+            if word in self.known:
+                continue
+            if PLAIN(word):
+                self.known[word] = _packed([t.id for t in tokenize(word if word.isascii() else word.translate(self.seen_as))])
+            else:
+                others.append(word)
         for lo in range(0, len(others), 20_000):
             part = others[lo : lo + 20_000]
             self.known.update(zip(part, (_packed(e.ids) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
@@ -98,9 +105,9 @@ class WordEncoder:
             texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([!-/:-@\[-`{-~])", r"\1 \2")
         words = pc.ascii_split_whitespace(texts)
         flat = words.flatten().dictionary_encode()
-        distinct = flat.dictionary.to_pylist()
+        distinct = flat.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn(distinct)
-        pieces = pa.array([*(self.known[w] for w in distinct), self.end], pa.large_binary())
+        pieces = pa.array([*map(self.known.__getitem__, distinct), self.end], pa.large_binary())
         ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
         stream = pieces.take(pa.array(np.insert(flat.indices.to_numpy(), ends, len(distinct))))
         bounds = np.frombuffer(stream.buffers()[1], np.int64)[: len(stream) + 1] // 4
