@@ -11,6 +11,7 @@ from conftest import data_dir
 
 from cardwatch.plans import requests as pr
 from cardwatch.sources import requests as rq
+from cardwatch.sources.payloads import parsed
 
 
 def _req(spark, rows):
@@ -88,3 +89,19 @@ def test_strict_bodies_and_number_texts(spark):
     assert got["r1"]["extras"] == {"V1": "1.0", "V2": '[1.50,"a"]', "V3": "null"}
     assert got["r2"]["valid"] and got["r3"]["reason"] == "bad_type"
     assert got["r4"]["bad_fields"] == ["card1"]
+
+
+def test_half_characters_and_deep_nesting(spark):
+    # Made-up bodies: half a surrogate pair in a value and a key, a whole pair, and
+    # values nested deeper than they can be written again.
+    rows = [
+        ("/predict", r'{"TransactionAmt": 5, "note": "a\ud83d", "\udc00": 1, "face": "\ud83d\ude00"}'),
+        ("/predict", '{"TransactionAmt": 5, "V1": ' + "[" * 1500 + "]" * 1500 + "}"),
+        ("/predict", '{"TransactionAmt": 5, "V1": ' + "[" * 300 + "]" * 300 + "}"),
+    ]
+    got = {r["request_id"]: r for r in rq.parse_items(_req(spark, rows)).collect()}
+    assert got["r0"]["extras"] == {"note": '"a\ufffd"', "\ufffd": "1", "face": '"\U0001f600"'}
+    assert [got[r]["parse_ok"] for r in ("r0", "r1", "r2")] == [True, False, True]
+    alerts = [r'{"alerts": [{"status": "firing", "labels": {"alertname": "x\ud83d"}}]}', '{"alerts": ' + "[" * 1500 + "]" * 1500 + "}"]
+    payloads = spark.createDataFrame([(i, a) for i, a in enumerate(alerts)], "payload_id long, payload string")
+    assert [r["parse_ok"] for r in parsed(payloads).orderBy("payload_id").collect()] == [True, False]
