@@ -9,49 +9,53 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import quality as q
 from cardwatch.operators import training as tr
+from cardwatch.operators.tree_shap import transaction_contributions
 from cardwatch.plans.preprocess import split_merged
-from cardwatch.runtime import new_folder, stored
+from cardwatch.runtime import saved, stored
 from cardwatch.sources import requests as rq
 from cardwatch.sources.tables import score_requests
 
 
-def fit_features(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Fit the preprocessing on the train split and save it in the new folder
-    ``path``. Returns the merged rows of all splits with their raw features,
-    which are written once, as every fitting step reads them."""
+def _write_inputs(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit the preprocessing on the train split and write it to ``path``, with the model
+    inputs of all splits, one partition each."""
     merged = split_merged(spark, data_dir)
+    # Written once, as every fitting step reads them.
     rows = stored(tr.raw_features(merged), "merged-splits")
-    tr.fit(rows.where(F.col("split") == "train"), merged.columns).save(spark, path)
-    return rows
+    tr.fit(rows.where(F.col("split") == "train"), merged.columns).save(spark, f"{path}/preprocessing")
+    table, _ = tr.transform(rows, tr.FittedFeatures.load(spark, f"{path}/preprocessing"))
+    table.write.partitionBy("split").parquet(f"{path}/splits")
+
+
+def inputs_folder(spark: SparkSession, data_dir: str, anew: bool = False) -> str:
+    """Folder with the fitted preprocessing and the model inputs of the transactions.
+    They are made once for a data folder, or ``anew``."""
+    return saved(spark, "model-inputs", data_dir, lambda path: _write_inputs(spark, data_dir, path), anew)
 
 
-def _features(spark: SparkSession, data_dir: str, path: str | None = None):
-    path = path or new_folder(spark.range(0), "preprocessing")
-    rows = fit_features(spark, data_dir, path)
-    return tr.transform(rows, tr.FittedFeatures.load(spark, path))
+def _inputs(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    table = spark.read.parquet(f"{path}/splits")
+    names = [c for c in table.columns if c not in (tr.KEY, tr.SPLIT, tr.LABEL)]
+    return table.select(tr.KEY, tr.SPLIT, tr.LABEL, *names), names
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric model inputs of every split, from state fitted on train."""
-    table, _ = _features(spark, data_dir)
-    return table
+    """Numeric model inputs of every split, from state fitted on train. Fits anew; later
+    jobs on the same data use this fit."""
+    return _inputs(spark, inputs_folder(spark, data_dir, anew=True))[0]
 
 
 def preprocess_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write train, validation and test rows with the same columns, one partition
-    per split, beside the preprocessing that was fitted on train."""
-    path = new_folder(spark.range(0), "preprocessed")
-    table, _ = _features(spark, data_dir, f"{path}/preprocessing")
-    table.write.partitionBy("split").parquet(f"{path}/splits")
-    return spark.read.parquet(f"{path}/splits")
+    per split, beside the preprocessing that was fitted on train. Fits anew; later jobs
+    on the same data use this fit."""
+    return spark.read.parquet(f"{inputs_folder(spark, data_dir, anew=True)}/splits")
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs of every valid transaction in the scoring requests, from the
     saved preprocessing of the training data."""
-    path = new_folder(spark.range(0), "preprocessing")
-    fit_features(spark, data_dir, path)
-    fitted = tr.FittedFeatures.load(spark, path)
+    fitted = tr.FittedFeatures.load(spark, f"{inputs_folder(spark, data_dir)}/preprocessing")
     items = rq.validate_items(rq.parse_items(score_requests(spark, data_dir))).where("valid")
     rows = tr.raw_features(stored(tr.request_rows(items, fitted), "request-rows"))
     return tr.transform(rows, fitted, keys=("request_id", "item_pos"))[0]
@@ -60,8 +64,9 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_model(spark: SparkSession, data_dir: str, estimator, path: str) -> DataFrame:
     """Fit ``estimator`` on the train split and save it in the new folder
     ``path``, beside its preprocessing. Returns the model inputs of all splits."""
-    table, names = _features(spark, data_dir, f"{path}/preprocessing")
-    table = stored(table, "model-inputs")
+    inputs = inputs_folder(spark, data_dir)
+    tr.FittedFeatures.load(spark, f"{inputs}/preprocessing").save(spark, f"{path}/preprocessing")
+    table, names = _inputs(spark, inputs)
     train = table.where(F.col("split") == "train")
     # A repeated identity repeats its transaction, which still counts once.
     w = q.class_weights(train.select("TransactionID", "isFraud").distinct()).first()["pos_weight"]
@@ -69,10 +74,19 @@ def train_model(spark: SparkSession, data_dir: str, estimator, path: str) -> Dat
     return table
 
 
-def _scored(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
-    path = new_folder(spark.range(0), "classifier")
-    table = train_model(spark, data_dir, estimator, path)
-    scored = tr.score(PipelineModel.load(f"{path}/model"), table.where(F.col("split").isin("val", "test")))
+def saved_model(spark: SparkSession, data_dir: str, name: str, estimator, anew: bool = False) -> PipelineModel:
+    """The classifier saved as ``name`` for the data folder, trained if there is none."""
+    path = saved(spark, name, data_dir, lambda path: train_model(spark, data_dir, estimator, path), anew)
+    return PipelineModel.load(f"{path}/model")
+
+
+def held_out_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs of the validation and test rows."""
+    return _inputs(spark, inputs_folder(spark, data_dir))[0].where(F.col("split").isin("val", "test"))
+
+
+def _scored(spark: SparkSession, data_dir: str, name: str, estimator) -> DataFrame:
+    scored = tr.score(saved_model(spark, data_dir, name, estimator, anew=True), held_out_inputs(spark, data_dir))
     # A transaction with repeated identity rows is scored once per row;
     # keep one score per transaction.
     return scored.groupBy("TransactionID", "split").agg(F.max("score").alias("score"))
@@ -81,12 +95,12 @@ def _scored(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
 def gbt_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted boosted trees (500 trees, depth 6, rate 0.05, 80% rows
     and features, seed 42) scored on validation and test rows."""
-    return _scored(spark, data_dir, tr.gbt_preset(light=False))
+    return _scored(spark, data_dir, "gbt-weighted", tr.gbt_preset(light=False))
 
 
 def gbt_light(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second boosted-tree preset (depth 5, 20 rows per leaf, all rows)."""
-    return _scored(spark, data_dir, tr.gbt_preset(light=True))
+    return _scored(spark, data_dir, "gbt-light", tr.gbt_preset(light=True))
 
 
 def forest_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +109,7 @@ def forest_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     or above the median importance are selected."""
     import statistics
 
-    table, names = _features(spark, data_dir)
+    table, names = _inputs(spark, inputs_folder(spark, data_dir))
     train = table.where((F.col("split") == "train") & F.col("isFraud").isNotNull()).cache()
     counts = {r["isFraud"]: r["count"] for r in train.groupBy("isFraud").count().collect()}
     n = sum(counts.values())
@@ -107,3 +121,10 @@ def forest_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = statistics.median(imp) if imp else 0.0
     rows = [(f, float(v), bool(v >= cut)) for f, v in zip(names, imp)]
     return spark.createDataFrame(rows, "feature string, importance double, selected boolean")
+
+
+def tree_attributions(spark: SparkSession, data_dir: str, estimator=None) -> DataFrame:
+    """What each model input adds to the log-odds of fraud that the boosted trees give
+    every validation and test transaction, in exact Shapley values."""
+    model = saved_model(spark, data_dir, "gbt-weighted" if estimator is None else f"trees-{estimator.getMaxIter()}", estimator or tr.gbt_preset())
+    return transaction_contributions(model, held_out_inputs(spark, data_dir), tr.KEY)

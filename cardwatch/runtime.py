@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections.abc import Callable
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.errors import AnalysisException
@@ -88,6 +89,30 @@ def recorded(df: DataFrame, name: str, source: str) -> DataFrame:
     return rows
 
 
+def saved(spark: SparkSession, name: str, source: str, make: Callable[[str], None], anew: bool = False) -> str:
+    """Folder with the newest ``name`` made from the data folder ``source``. If there is
+    none for its present files and rows, or ``anew`` is set, ``make`` fills a new folder,
+    which counts from when it is complete. Rewrite data in place with as many rows
+    as before only together with ``anew``."""
+    tables = [spark.read.parquet(f"{source}/{t}.parquet") for t in ("card_txn", "txn_identity")]
+    state = uuid5(NAMESPACE_URL, str([(t.count(), sorted(t.inputFiles())) for t in tables])).hex
+    path = results_table(spark, "saved", source)
+    if not anew:
+        try:
+            own = spark.read.parquet(path).where((F.col("name") == name) & (F.col("state") == state))
+            newest = own.orderBy(F.desc("saved_at")).first()
+            if newest is not None:
+                return newest["path"]
+        except AnalysisException as exc:  # nothing has been saved yet
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+    folder = f"{checkpoint_dir(spark)}/{name}-{uuid4().hex}"
+    make(folder)
+    row = spark.createDataFrame([(name, state, folder)], "name string, state string, path string")
+    row.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(path)
+    return folder
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_BYTES) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its measured
     size is at most ``limit`` bytes; otherwise a shuffle join (with AQE skew
