@@ -18,15 +18,14 @@ restart. The streaming checkpoint keeps the source offsets.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.monitoring import rolling_input_stats
-from cardwatch.runtime import checkpoint_dir
 from cardwatch.sources.tables import clean_nan, table_path
+from cardwatch.streaming.files import read_stream, resumable_folder
 
 HOUR_KEY = "hour_key"
 
@@ -60,24 +59,9 @@ def process_batch(batch: DataFrame, seen_path: str, out_path: str) -> None:
     )
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    """Whether a path, in any store that Spark reads, is a single file."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isFile()
-
-
 def start(spark: SparkSession, source_path: str, run_dir: str, schema=None, max_files_per_trigger: int | None = None):
     """Start the streaming query; returns it with the output table path."""
-    schema = schema or spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, source_path):
-        # A stream reads folders: take the one file out of its folder.
-        folder, name = source_path.rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source_path)
+    stream = read_stream(spark, source_path, schema, max_files_per_trigger)
     seen_path = os.path.join(run_dir, "seen")
     out_path = os.path.join(run_dir, "hourly_input_stats")
     query = (
@@ -98,8 +82,7 @@ def stream_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     consumed what is available, and return the monitoring table. The folder of
     a source is always the same, so a later run goes on where this one ended."""
     source = table_path(data_dir, "prediction_log")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    run_dir = os.path.join(shared, f"stream-monitoring-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}")
+    run_dir = resumable_folder(spark, "stream-monitoring", source)
     query, out_path = start(spark, source, run_dir)
     query.awaitTermination()
     return read_result(spark, out_path)
