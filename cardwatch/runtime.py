@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.errors import AnalysisException
@@ -89,6 +89,19 @@ def recorded(df: DataFrame, name: str, source: str) -> DataFrame:
     return rows
 
 
+def lacking(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` the table at ``path`` doesn't have, all if there is no
+    table. Missing values equal each other."""
+    try:
+        known = rows.sparkSession.read.parquet(path).select([F.col(k).alias(f"known_{k}") for k in keys])
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys]
+    return rows.join(known, same, "left_anti")
+
+
 def saved(spark: SparkSession, name: str, source: str, make: Callable[[str], None], anew: bool = False) -> str:
     """Folder with the newest ``name`` made from the data folder ``source``. If there is
     none for its present files and rows, or ``anew`` is set, ``make`` fills a new folder,
