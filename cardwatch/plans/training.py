@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import quality as q
 from cardwatch.operators import training as tr
+from cardwatch.operators.oversample import smote
+from cardwatch.operators.splits import time_split
 from cardwatch.operators.tree_shap import transaction_contributions
 from cardwatch.plans.preprocess import split_merged
 from cardwatch.runtime import saved, stored
 from cardwatch.sources import requests as rq
-from cardwatch.sources.tables import score_requests
+from cardwatch.sources.tables import score_requests, transactions
 
 
 def _write_inputs(spark: SparkSession, data_dir: str, path: str) -> None:
@@ -128,3 +130,12 @@ def tree_attributions(spark: SparkSession, data_dir: str, estimator=None) -> Dat
     every validation and test transaction, in exact Shapley values."""
     model = saved_model(spark, data_dir, "gbt-weighted" if estimator is None else f"trees-{estimator.getMaxIter()}", estimator or tr.gbt_preset())
     return transaction_contributions(model, held_out_inputs(spark, data_dir), tr.KEY)
+
+
+SMOTE_FEATURES = ["TransactionAmt", "C1", "C2", "C13", "C14", "D1", "V13", "V20", "V33"]
+
+
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic frauds for the train split, until frauds reach a tenth of the others."""
+    rows = time_split(transactions(spark, data_dir, ["TransactionDT", "isFraud", *SMOTE_FEATURES]))
+    return smote(rows.where(F.col("split") == "train"), SMOTE_FEATURES)
