@@ -19,7 +19,7 @@ from cardwatch.llm.queries import TOKENIZER_FILE
 from cardwatch.llm.simhash import near_duplicates
 from cardwatch.llm.source_mix import mixed_documents
 from cardwatch.llm.token_planes import document_checksums, read_documents, write_token_planes
-from cardwatch.runtime import new_folder, stored
+from cardwatch.runtime import join_small, new_folder, stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,9 +40,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     unnamed = docs.where("doc_id is null").select(F.struct("*").alias("row"), stand_in.alias("stand_in")).dropDuplicates(["stand_in"])
     groups = near_duplicates(docs.select(F.coalesce("doc_id", stand_in).alias("doc_id"), "text"), words=4, max_bits=4)
     marked = groups.join(unnamed.select(F.col("stand_in").alias("doc_id"), F.lit(True).alias("unnamed")), "doc_id", "left")
-    first = F.min(F.struct(F.coalesce("unnamed", F.lit(False)).alias("unnamed"), "doc_id")).alias("first")
-    kept = stored(marked.groupBy("component_id").agg(first).select("first.*"), "kept")
-    named = docs.join(kept.where("not unnamed"), "doc_id", "left_semi")
+    marked = stored(marked.select("component_id", "doc_id", F.coalesce("unnamed", F.lit(False)).alias("unnamed")), "groups")
+    kept = marked.groupBy("component_id").agg(F.min(F.struct("unnamed", "doc_id")).alias("first")).select("first.*")
+    # The documents that go are fewer than those that stay, so their ids rather than
+    # all texts are moved.
+    gone = stored(marked.where("not unnamed").select("doc_id").distinct().join(kept.where("not unnamed"), "doc_id", "left_anti"), "copies")
+    named = join_small(docs.where("doc_id is not null"), gone, "doc_id", "left_anti")
     others = unnamed.join(kept.where("unnamed").select(F.col("doc_id").alias("stand_in")), "stand_in", "left_semi")
     return named.select(docs.columns).unionByName(others.select("row.*"))
 
