@@ -10,6 +10,9 @@ over stored events where one sequence holds them all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -179,22 +182,28 @@ def retrain_log(decisions: DataFrame) -> DataFrame:
     )
 
 
-def hybrid_sequence(events: DataFrame, period_days: int = HYBRID_PERIOD_DAYS, cooldown_hours: float = COOLDOWN_HOURS) -> DataFrame:
-    """Hybrid decisions over all ``events`` (``event_id, ts, recall, auc,
-    max_psi``) as one sequence in ``(ts, event_id)`` order: ``event_id, fired,
-    reason``.
+class Firing(NamedTuple):
+    """A retraining in a sequence: its event, the whole days since the start of the
+    schedule, and the start of the schedule from then on."""
 
-    The sequence may be long, but fires at most once in a cooldown. Each firing is
-    looked up in the stored events; every event is then compared with the firing
-    before it. No task needs the sequence as a whole.
-    """
+    us: int
+    event_id: int
+    days: int
+    clock: int
+
+
+def sequence_events(events: DataFrame) -> DataFrame:
+    """``event_id, us, breach`` of ``event_id, ts, recall, auc, max_psi``, stored."""
     ship_package(events.sparkSession)
-    cooldown = int(cooldown_hours * HOUR_US)
-    events = stored(events.select("event_id", F.unix_micros("ts").alias("us"), threshold_reasons().alias("breach")), "events")
-    clock = free = events.agg(F.min("us")).first()[0]
-    # A firing can only cool down events of its own stretch of time and the next,
-    # and a stretch as long as the cooldown holds one firing at most.
-    stretches: dict[int, dict] = {}
+    return stored(events.select("event_id", F.unix_micros("ts").alias("us"), threshold_reasons().alias("breach")), "events")
+
+
+def find_firings(events: DataFrame, clock: int | None, last: Firing | None = None, period_days: int = HYBRID_PERIOD_DAYS, cooldown_hours: float = COOLDOWN_HOURS) -> list[Firing]:
+    """Firings among the stored ``events``, in order, after the firing ``last``. The
+    schedule starts at ``clock``. Each firing is looked up in the events; there is at most
+    one in a cooldown."""
+    cooldown, found = int(cooldown_hours * HOUR_US), []
+    free = clock if last is None else last.us + cooldown
     while clock is not None:
         may_fire = (F.col("us") >= free) & (F.col("breach").isNotNull() | (F.col("us") >= clock + period_days * DAY_US))
         at = events.where(may_fire).agg(F.min(F.struct("us", "event_id"))).first()[0]
@@ -204,9 +213,20 @@ def hybrid_sequence(events: DataFrame, period_days: int = HYBRID_PERIOD_DAYS, co
         if days >= period_days:
             clock = at["us"]
         free = at["us"] + cooldown
-        firing = (at["us"], at["event_id"], days)
-        stretches.setdefault(at["us"] // cooldown, {})["own"] = firing
-        stretches.setdefault(at["us"] // cooldown + 1, {})["previous"] = firing
+        found.append(Firing(at["us"], at["event_id"], days, clock))
+    return found
+
+
+def label_sequence(events: DataFrame, firings: Sequence[Firing], cooldown_hours: float = COOLDOWN_HOURS) -> DataFrame:
+    """``event_id, fired, reason`` of the stored ``events``, each compared with the firing
+    before it. No task needs the sequence as a whole."""
+    cooldown = int(cooldown_hours * HOUR_US)
+    # A firing can only cool down events of its own stretch of time and the next,
+    # and a stretch as long as the cooldown holds one firing at most.
+    stretches: dict[int, dict] = {}
+    for firing in firings:
+        stretches.setdefault(firing.us // cooldown, {})["own"] = firing[:3]
+        stretches.setdefault(firing.us // cooldown + 1, {})["previous"] = firing[:3]
 
     firing_type = "struct<us:long,event_id:long,days:long>"
     near = events.sparkSession.createDataFrame(
@@ -228,3 +248,11 @@ def hybrid_sequence(events: DataFrame, period_days: int = HYBRID_PERIOD_DAYS, co
         .otherwise("No trigger")
     )
     return rows.select("event_id", fired.alias("fired"), reason.alias("reason"))
+
+
+def hybrid_sequence(events: DataFrame) -> DataFrame:
+    """Hybrid decisions over all ``events`` (``event_id, ts, recall, auc,
+    max_psi``) as one sequence in ``(ts, event_id)`` order: ``event_id, fired,
+    reason``."""
+    events = sequence_events(events)
+    return label_sequence(events, find_firings(events, events.agg(F.min("us")).first()[0]))

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,14 +193,17 @@ def forest_preset(num_trees: int = 200, seed: int = 42) -> RandomForestClassifie
     )
 
 
-def fit_classifier(train: DataFrame, features: list[str], estimator) -> PipelineModel:
+def fit_classifier(train: DataFrame, features: list[str], estimator, selected: list[str] | None = None) -> PipelineModel:
     """Assemble the inputs and fit ``estimator`` on labelled train rows, from a
-    stored table of vectors, labels and weights."""
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    stored table of vectors, labels and weights. The model takes all ``features``; with
+    ``selected``, a stage of its own keeps only those."""
+    prepare = [VectorAssembler(inputCols=features, outputCol="features" if selected is None else "all_features", handleInvalid="keep")]
+    if selected is not None:
+        prepare.append(VectorSlicer(inputCol="all_features", outputCol="features", indices=[features.index(c) for c in selected]))
     data = train.where(F.col(LABEL).isNotNull()).withColumn("label", F.col(LABEL).cast("double"))
-    narrow = stored(assembler.transform(data).select("features", "label", "weight"), "vectors")
+    narrow = stored(PipelineModel(prepare).transform(data).select("features", "label", "weight"), "vectors")
     tasks = -(-narrow.count() // ROWS_PER_TASK)
-    return PipelineModel([assembler, estimator.fit(narrow.coalesce(max(tasks, 1)))])
+    return PipelineModel([*prepare, estimator.fit(narrow.coalesce(max(tasks, 1)))])
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

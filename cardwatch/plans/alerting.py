@@ -47,15 +47,23 @@ def retrain_decisions(payloads: DataFrame) -> DataFrame:
     """Hybrid-policy decision for every actionable delivery, in
     ``(received_at, payload_id)`` order as one sequence."""
     acts = stored(actionable_alerts(payloads), "actionable-alerts")
-    events = acts.select(
+    return with_decisions(acts, pol.hybrid_sequence(policy_events(acts)))
+
+
+def policy_events(acts: DataFrame) -> DataFrame:
+    """Actionable deliveries as events of the retraining policy."""
+    return acts.select(
         F.col("payload_id").alias("event_id"),
         F.col("received_at").alias("ts"),
         "recall",
         F.lit(None).cast("double").alias("auc"),
         F.col("psi").alias("max_psi"),
     )
-    decided = pol.hybrid_sequence(events).withColumnRenamed("event_id", "payload_id")
-    return acts.join(decided, "payload_id").select(
+
+
+def with_decisions(acts: DataFrame, decided: DataFrame) -> DataFrame:
+    """Actionable deliveries with what the policy decided on each."""
+    return acts.join(decided.withColumnRenamed("event_id", "payload_id"), "payload_id").select(
         "payload_id",
         "received_at",
         "trigger_reason",

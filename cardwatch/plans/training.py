@@ -3,6 +3,8 @@ fitted on the train split and scored on validation and test rows."""
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def inputs_folder(spark: SparkSession, data_dir: str, anew: bool = False) -> str
     return saved(spark, "model-inputs", data_dir, lambda path: _write_inputs(spark, data_dir, path), anew)
 
 
-def _inputs(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+def read_inputs(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     table = spark.read.parquet(f"{path}/splits")
     names = [c for c in table.columns if c not in (tr.KEY, tr.SPLIT, tr.LABEL)]
     return table.select(tr.KEY, tr.SPLIT, tr.LABEL, *names), names
@@ -44,7 +46,7 @@ def _inputs(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric model inputs of every split, from state fitted on train. Fits anew; later
     jobs on the same data use this fit."""
-    return _inputs(spark, inputs_folder(spark, data_dir, anew=True))[0]
+    return read_inputs(spark, inputs_folder(spark, data_dir, anew=True))[0]
 
 
 def preprocess_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def train_model(spark: SparkSession, data_dir: str, estimator, path: str) -> Dat
     ``path``, beside its preprocessing. Returns the model inputs of all splits."""
     inputs = inputs_folder(spark, data_dir)
     tr.FittedFeatures.load(spark, f"{inputs}/preprocessing").save(spark, f"{path}/preprocessing")
-    table, names = _inputs(spark, inputs)
+    table, names = read_inputs(spark, inputs)
     train = table.where(F.col("split") == "train")
     # A repeated identity repeats its transaction, which still counts once.
     w = q.class_weights(train.select("TransactionID", "isFraud").distinct()).first()["pos_weight"]
@@ -84,7 +86,7 @@ def saved_model(spark: SparkSession, data_dir: str, name: str, estimator, anew:
 
 def held_out_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs of the validation and test rows."""
-    return _inputs(spark, inputs_folder(spark, data_dir))[0].where(F.col("split").isin("val", "test"))
+    return read_inputs(spark, inputs_folder(spark, data_dir))[0].where(F.col("split").isin("val", "test"))
 
 
 def _scored(spark: SparkSession, data_dir: str, name: str, estimator) -> DataFrame:
@@ -105,13 +107,9 @@ def gbt_light(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir, "gbt-light", tr.gbt_preset(light=True))
 
 
-def forest_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random-forest importance of every model input on the train split
-    (200 trees, depth 8, classes weighted ``n / (2 * n_class)``); inputs at
-    or above the median importance are selected."""
-    import statistics
-
-    table, names = _inputs(spark, inputs_folder(spark, data_dir))
+def _write_selection(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Rank the model inputs with a random forest and write the result to ``path``."""
+    table, names = read_inputs(spark, inputs_folder(spark, data_dir))
     train = table.where((F.col("split") == "train") & F.col("isFraud").isNotNull()).cache()
     counts = {r["isFraud"]: r["count"] for r in train.groupBy("isFraud").count().collect()}
     n = sum(counts.values())
@@ -122,7 +120,22 @@ def forest_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = model.stages[-1].featureImportances.toArray().tolist()  # one value per input
     cut = statistics.median(imp) if imp else 0.0
     rows = [(f, float(v), bool(v >= cut)) for f, v in zip(names, imp)]
-    return spark.createDataFrame(rows, "feature string, importance double, selected boolean")
+    spark.createDataFrame(rows, "feature string, importance double, selected boolean").write.parquet(path)
+
+
+def forest_selection(spark: SparkSession, data_dir: str, anew: bool = False) -> DataFrame:
+    """Importance of every model input and whether it is selected; made once for a data
+    folder, or ``anew``."""
+    path = saved(spark, "forest-selection", data_dir, lambda path: _write_selection(spark, data_dir, path), anew)
+    return spark.read.parquet(path)
+
+
+def forest_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest importance of every model input on the train split
+    (200 trees, depth 8, classes weighted ``n / (2 * n_class)``); inputs at
+    or above the median importance are selected. Fits anew; later jobs on the same data
+    use this selection."""
+    return forest_selection(spark, data_dir, anew=True)
 
 
 def tree_attributions(spark: SparkSession, data_dir: str, estimator=None) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import tempfile
 import zipfile
 from collections.abc import Callable, Sequence
+from threading import Lock
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.errors import AnalysisException
@@ -102,6 +103,10 @@ def lacking(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     return rows.join(known, same, "left_anti")
 
 
+# Two writes that add to one table at the same time would clear each other's unfinished files.
+_saving = Lock()
+
+
 def saved(spark: SparkSession, name: str, source: str, make: Callable[[str], None], anew: bool = False) -> str:
     """Folder with the newest ``name`` made from the data folder ``source``. If there is
     none for its present files and rows, or ``anew`` is set, ``make`` fills a new folder,
@@ -122,7 +127,8 @@ def saved(spark: SparkSession, name: str, source: str, make: Callable[[str], Non
     folder = f"{checkpoint_dir(spark)}/{name}-{uuid4().hex}"
     make(folder)
     row = spark.createDataFrame([(name, state, folder)], "name string, state string, path string")
-    row.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(path)
+    with _saving:
+        row.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(path)
     return folder
 
 
