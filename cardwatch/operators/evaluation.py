@@ -9,8 +9,9 @@ total, never a single-task window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -354,3 +355,49 @@ def confidence_bands(df: DataFrame, threshold: float = 0.5, key="pred_id", prob=
         (F.col(prob) >= F.lit(float(threshold))).alias("is_fraud"),
         confidence_band(prob, threshold).alias("confidence"),
     )
+
+
+def _pool(runs: Iterable[tuple], pooled: list | None = None) -> list[list]:
+    """Join neighbouring ``(score_from, score_to, n, n_pos)`` runs, in order of score, until
+    the share of positives rises from each to the next."""
+    pooled = [] if pooled is None else pooled
+    for low, high, n, pos in runs:
+        n, pos = int(n), int(pos)
+        while pooled and pooled[-1][3] * n >= pos * pooled[-1][2]:
+            low, _, before, before_pos = pooled.pop()
+            n, pos = n + before, pos + before_pos
+        pooled.append([low, high, n, pos])
+    return pooled
+
+
+def calibration(df: DataFrame, missed_fraud: int = 500, review: int = 10, by: str = "model_version", y="y", p="p") -> DataFrame:
+    """Runs of neighbouring scores with one share of positives, rising from run to run: the
+    monotone fit with the least squared error. ``worth_review`` says whether the frauds
+    in a run cost more than reviewing all of it.
+
+    Scores are counted per distinct value and first joined within ranges of scores, as what is
+    joined there stays joined. A group then has few runs left: ``n`` rows can't have more than
+    about ``n ** (2 / 3)`` different shares.
+    """
+    ship_package(df.sparkSession)
+    runs = ["score_from", "score_to", "n", "n_pos"]
+    schema = f"{by} {dict(df.dtypes)[by]}, score_from double, score_to double, n long, n_pos long"
+    # Adding zero turns a negative zero into a plain one.
+    levels = df.groupBy(by, (F.col(p) + F.lit(0.0)).alias("score_from")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(y) == 1).alias("n_pos"))
+    levels = levels.select(by, "score_from", F.col("score_from").alias("score_to"), "n", "n_pos")
+
+    def pool_range(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        groups: dict = {}
+        for frame in frames:
+            for name, own in frame.groupby(by, dropna=False, sort=False):
+                groups[name] = _pool(own[runs].itertuples(index=False), groups.get(name))
+        for name, own in groups.items():
+            yield pd.DataFrame(own, columns=runs).assign(**{by: name})[[by, *runs]]
+
+    def pool_group(frame: pd.DataFrame) -> pd.DataFrame:
+        own = _pool(frame.sort_values("score_from")[runs].itertuples(index=False))
+        return pd.DataFrame(own, columns=runs).assign(**{by: frame[by].iloc[0]})[[by, *runs]]
+
+    ranges = levels.repartitionByRange(by, "score_from").sortWithinPartitions(by, "score_from").mapInPandas(pool_range, schema)
+    pooled = ranges.groupBy(by).applyInPandas(pool_group, schema)
+    return pooled.select("*", (F.col("n_pos") / F.col("n")).alias("calibrated"), (missed_fraud * F.col("n_pos") > review * F.col("n")).alias("worth_review"))

@@ -264,3 +264,9 @@ SELECT pred_id, prob, prob >= 0.5 AS is_fraud,
        CASE WHEN abs(prob - 0.5) > 0.3 THEN 'HIGH' WHEN abs(prob - 0.5) > 0.1 THEN 'MEDIUM' ELSE 'LOW' END AS confidence
 FROM d WHERE prob IS NOT NULL AND NOT isnan(prob)
 """
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True fraud rate of each run of neighbouring scores per model version, and from which
+    score a review pays."""
+    return ev.calibration(labelled_scores(spark, data_dir))

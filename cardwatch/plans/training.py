@@ -9,11 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.operators import explain as ex
 from cardwatch.operators import quality as q
 from cardwatch.operators import training as tr
 from cardwatch.operators.oversample import smote
 from cardwatch.operators.splits import time_split
-from cardwatch.operators.tree_shap import transaction_contributions
+from cardwatch.operators.tree_shap import explained_inputs, transaction_contributions
 from cardwatch.plans.preprocess import split_merged
 from cardwatch.runtime import saved, stored
 from cardwatch.sources import requests as rq
@@ -138,10 +139,26 @@ def forest_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_selection(spark, data_dir, anew=True)
 
 
+def explained_model(spark: SparkSession, data_dir: str, estimator=None) -> PipelineModel:
+    """The saved boosted trees that the explanations are about: the main preset, or the
+    one given."""
+    name = "gbt-weighted" if estimator is None else f"trees-{estimator.getMaxIter()}"
+    return saved_model(spark, data_dir, name, estimator or tr.gbt_preset())
+
+
+def explanation_report(spark: SparkSession, data_dir: str, estimator=None) -> DataFrame:
+    """Which inputs the boosted trees rely on, and why they score the first frauds among the
+    validation and test transactions as they do. See :func:`operators.explain.report`."""
+    rows = held_out_inputs(spark, data_dir)
+    attributions = stored(explained_inputs(explained_model(spark, data_dir, estimator), rows, tr.KEY), "attributions")
+    frauds = rows.where(F.col(tr.LABEL) == 1).select(tr.KEY, "TransactionDT").distinct()
+    return ex.report(attributions, frauds.orderBy("TransactionDT", tr.KEY).limit(5).select(tr.KEY))
+
+
 def tree_attributions(spark: SparkSession, data_dir: str, estimator=None) -> DataFrame:
     """What each model input adds to the log-odds of fraud that the boosted trees give
     every validation and test transaction, in exact Shapley values."""
-    model = saved_model(spark, data_dir, "gbt-weighted" if estimator is None else f"trees-{estimator.getMaxIter()}", estimator or tr.gbt_preset())
+    model = explained_model(spark, data_dir, estimator)
     return transaction_contributions(model, held_out_inputs(spark, data_dir), tr.KEY)
 
 
