@@ -23,6 +23,32 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.fixture
+def wide(spark, tmp_path):
+    """Ten columns; keys 3 and null come twice, key 5 three times, in two files."""
+    rows = [(k, *[float(k or 0) + c for c in range(9)]) for k in (1, 2, 3, 3, 4, 5, 5, 5, None, None)]
+    names = ["TransactionID", *[f"V{c}" for c in range(1, 10)]]
+    spark.createDataFrame(rows, ", ".join(f"{n} {'long' if n == 'TransactionID' else 'double'}" for n in names)).repartition(2).write.parquet(
+        f"{tmp_path}/card_txn.parquet"
+    )
+    return str(tmp_path)
+
+
+def test_copies_of_wide_rows_are_left_out_without_a_shuffle(spark, wide):
+    got = transactions(spark, wide)
+    assert "Aggregate" not in plan_of(got)
+    want = spark.read.parquet(f"{wide}/card_txn.parquet").distinct()
+    assert got.count() == want.count() == 6
+    assert got.exceptAll(want).count() == 0
+
+
+def test_row_stats_do_not_shuffle_rows(spark, wide):
+    got = pf.row_stats(spark, wide)
+    assert "Aggregate" not in plan_of(got)
+    row = got.where("TransactionID = 1").first()
+    assert (row["v_mean"], row["v_min"], row["v_max"], row["v_missing"], row["v_nonzero"]) == (5.0, 1.0, 9.0, 0, 9)
+
+
 def test_raw_features_read_each_value_a_few_times(spark):
     # A mean inside a function over the row's values is computed anew for each of them.
     assert "lambda" not in plan_of(raw_features(merged_transactions(spark, data_dir("sf0.001"))))
