@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from cardwatch.functions.features import psi_band
 from cardwatch.operators.ordering import running_totals
-from cardwatch.runtime import join_small
+from cardwatch.runtime import join_small, stored
 
 PSI_BINS = 10
 PSI_EPS = 1e-8
@@ -59,6 +59,8 @@ def ks_statistics(values: DataFrame, side_col: str = "side", baseline: str = "ba
         F.count_if(is_b).alias("nb"),
         F.count_if(~is_b).alias("nc"),
     )
+    # Stored, as the ranges, the running sums and the totals all start from them.
+    counts = stored(counts, "value-counts")
     cum = running_totals(counts, ["value"], ["nb", "nc"], group_cols=["feature"])
     totals = counts.groupBy("feature").agg(F.sum("nb").alias("n_baseline"), F.sum("nc").alias("n_current"))
     j = cum.join(F.broadcast(totals), "feature")  # one row per feature

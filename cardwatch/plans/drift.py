@@ -20,10 +20,10 @@ RECENT_ROWS = 2000
 MIN_RECENT_ROWS = 100
 
 
-def _era_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def _eras(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Transactions with their era, and the features to compare."""
     txn = transactions(spark, data_dir)
-    features = dr.numeric_features(txn, ERA_EXCLUDE)
-    return dr.long_form(era_split_op(txn), features, keep=["era"])
+    return era_split_op(txn), dr.numeric_features(txn, ERA_EXCLUDE)
 
 
 def _features_frame(spark: SparkSession, features) -> DataFrame:
@@ -33,26 +33,22 @@ def _features_frame(spark: SparkSession, features) -> DataFrame:
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS statistic, p-value, flag and rank per feature, baseline era
     against current era."""
-    return dr.ks_report(_era_values(spark, data_dir), side_col="era", baseline="baseline")
-
-
-def _psi_between_eras(spark: SparkSession, data_dir: str) -> DataFrame:
-    txn = transactions(spark, data_dir)
-    features = dr.numeric_features(txn, ERA_EXCLUDE)
-    return dr.psi_shared_range(era_split_op(txn), features, "era", "baseline")
+    rows, features = _eras(spark, data_dir)
+    return dr.ks_report(dr.long_form(rows, features, keep=["era"]), side_col="era", baseline="baseline")
 
 
 def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI per feature between the baseline and current eras, with bands."""
-    psi = _psi_between_eras(spark, data_dir)
-    return dr.psi_report(psi).select("feature", "psi", "drifted", "band")
+    rows, features = _eras(spark, data_dir)
+    return dr.psi_report(dr.psi_shared_range(rows, features, "era", "baseline")).select("feature", "psi", "drifted", "band")
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row drift check over all features: max PSI, drifted counts,
     alert flag and the ten most drifted features."""
-    psi = _psi_between_eras(spark, data_dir)
-    ks = dr.ks_statistics(_era_values(spark, data_dir), side_col="era", baseline="baseline")
+    rows, features = _eras(spark, data_dir)
+    psi = dr.psi_shared_range(rows, features, "era", "baseline")
+    ks = dr.ks_statistics(dr.long_form(rows, features, keep=["era"]), side_col="era", baseline="baseline")
     return dr.drift_summary(psi, ks)
 
 

@@ -52,3 +52,13 @@ def test_row_stats_do_not_shuffle_rows(spark, wide):
 def test_raw_features_read_each_value_a_few_times(spark):
     # A mean inside a function over the row's values is computed anew for each of them.
     assert "lambda" not in plan_of(raw_features(merged_transactions(spark, data_dir("sf0.001"))))
+
+
+@pytest.mark.parametrize("job", [drift.psi_drift, drift.ks_drift, drift.drift_report])
+def test_eras_are_compared_without_shuffling_transactions(spark, job, monkeypatch):
+    plans = []
+    split = drift.era_split_op
+    monkeypatch.setattr(drift, "era_split_op", lambda df: plans.append(plan_of(df)) or split(df))
+    job(spark, data_dir("sf0.001"))
+    assert len(plans) == 1
+    assert "Aggregate" not in plans[0]
