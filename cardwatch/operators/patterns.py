@@ -14,6 +14,9 @@ from cardwatch.runtime import join_small, stored
 
 AMOUNT_BOUNDS = [1, 5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000]
 
+# Attributes that are counted together in twos of such blocks.
+BLOCK = 3
+
 
 def amount_band(amount: str = "TransactionAmt") -> Column:
     """The smallest bound that is not below the amount, as text."""
@@ -28,10 +31,13 @@ def segment_shift(rows: DataFrame, attributes: Sequence[str], label: str = "isFr
     baseline and the current era, with the change of the fraud rate and its z-score. A
     missing value is a value of its own.
 
-    A row takes part in as many segments as there are attributes and pairs. They are counted
-    in each task before anything is shuffled.
+    A row takes part in as many segments as there are attributes and pairs. To touch it less
+    often, rows are first counted by all values of a few attributes at once, such that every
+    pair is among some of them, and these counts are then added up.
     """
     names = sorted(attributes)
+    blocks = [names[i : i + BLOCK] for i in range(0, len(names), BLOCK)]
+    together = [[*a, *b] for a, b in combinations(blocks, 2)] or blocks
 
     def segment(*parts: str) -> Column:
         cells = []
@@ -40,15 +46,31 @@ def segment_shift(rows: DataFrame, attributes: Sequence[str], label: str = "isFr
             cells += [F.lit(name).cast("string").alias(f"attr_{i + 1}"), (F.col(name) if name else F.lit(None)).cast("string").alias(f"value_{i + 1}")]
         return F.struct(*cells)
 
-    segments = [*(segment(a) for a in names), *(segment(a, b) for a, b in combinations(names, 2))]
-    known = rows.where(F.col(label).isNotNull())
-    long = known.select((F.col(era) == "baseline").alias("old"), (F.col(label) == 1).alias("fraud"), F.inline(F.array(*segments)))
-    keys = ["attr_1", "value_1", "attr_2", "value_2"]
-    counts = long.groupBy(*keys).agg(
-        F.count_if("old").alias("n_baseline"),
-        F.count_if(F.col("old") & F.col("fraud")).alias("fraud_baseline"),
-        F.count_if(~F.col("old")).alias("n_current"),
-        F.count_if(~F.col("old") & F.col("fraud")).alias("fraud_current"),
+    known = rows.where(F.col(label).isNotNull()).select(
+        (F.col(era) == "baseline").alias("_old"), (F.col(label) == 1).alias("_fraud"), *[F.col(a).cast("string").alias(a) for a in names]
+    )
+    columns = ["_old", "_fraud", *names]
+    joint = known.groupingSets([["_old", "_fraud", *own] for own in together], *columns).agg(
+        F.grouping_id().alias("_absent"), F.count(F.lit(1)).alias("_n")
+    )
+    segments, missing = F.lit(None), [*((a,) for a in names), *combinations(names, 2)]
+    for own in reversed(together):
+        # Every segment is read from the last counts that have its attributes.
+        here = [parts for parts in missing if set(parts) <= set(own)]
+        missing = [parts for parts in missing if parts not in here]
+        absent = sum(1 << i for i, c in enumerate(reversed(names)) if c not in own)
+        segments = F.when(F.col("_absent") == absent, F.array(*[segment(*parts) for parts in here])).otherwise(segments)
+    long = joint.select("_old", "_fraud", "_n", F.inline(segments))
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+    old, fraud = F.col("_old"), F.col("_fraud")
+    counts = long.groupBy("attr_1", "value_1", "attr_2", "value_2").agg(
+        count(old).alias("n_baseline"),
+        count(old & fraud).alias("fraud_baseline"),
+        count(~old).alias("n_current"),
+        count(~old & fraud).alias("fraud_current"),
     )
     before, after = F.col("n_baseline").cast("double"), F.col("n_current").cast("double")
     change = F.try_divide("fraud_current", after) - F.try_divide("fraud_baseline", before)

@@ -62,3 +62,24 @@ def test_eras_are_compared_without_shuffling_transactions(spark, job, monkeypatc
     job(spark, data_dir("sf0.001"))
     assert len(plans) == 1
     assert "Aggregate" not in plans[0]
+
+
+def test_segments_are_summed_from_joint_counts(spark):
+    names = list("abcdefg")
+    rows = pd.DataFrame([{n: None if (i + j) % 5 == 0 else str((i * (j + 1)) % 3) for j, n in enumerate(names)} for i in range(60)])
+    rows["era"] = ["baseline" if i % 3 else "current" for i in range(60)]
+    rows["isFraud"] = [i % 4 == 0 for i in range(60)]
+    schema = ", ".join(f"{n} string" for n in [*names, "era"]) + ", isFraud boolean"
+    df = spark.createDataFrame([tuple(r) for r in rows.itertuples(index=False)], schema).withColumn("isFraud", F.col("isFraud").cast("int"))
+    shift = segment_shift(df, names)
+    assert "Expand" in plan_of(shift)
+    got = {(r["attr_1"], r["value_1"], r["attr_2"], r["value_2"]): (r["n_baseline"], r["fraud_baseline"], r["n_current"], r["fraud_current"]) for r in shift.collect()}
+    want = {}
+    for r in rows.to_dict("records"):
+        for parts in [(n, None) for n in names] + list(combinations(names, 2)):
+            key = (parts[0], r[parts[0]], parts[1], r[parts[1]] if parts[1] else None)
+            own = want.setdefault(key, [0, 0, 0, 0])
+            at = 0 if r["era"] == "baseline" else 2
+            own[at] += 1
+            own[at + 1] += r["isFraud"]
+    assert got == {k: tuple(v) for k, v in want.items()}
