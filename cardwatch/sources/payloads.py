@@ -9,14 +9,20 @@ only repeat suppression in routing needs an ordered pass per group.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.text import parse_float
-from cardwatch.runtime import ship_package
+from cardwatch.runtime import ship_package, stored
 from cardwatch.sources import json_text
 
 PAYLOAD = "parse_ok boolean, alerts array<struct<status:string,labels:map<string,string>,annotations:map<string,string>>>"
+_TEXTS = pa.map_(pa.string(), pa.string())
+PARSED = pa.struct(
+    {"parse_ok": pa.bool_(), "alerts": pa.list_(pa.struct({"status": pa.string(), "labels": _TEXTS, "annotations": _TEXTS}))}
+)
+PAYLOADS_AT_ONCE = 200
 
 # Alert names that map to a retraining reason.
 RECALL_ALERTS = ["FraudRecallCritical", "FraudRecallWarning"]
@@ -34,22 +40,33 @@ def _text_map(value) -> dict[str, str | None]:
     return {k: v if v is None or type(v) is str else json_text.to_text(v) for k, v in value.items()}
 
 
-def _parse_payloads(payloads: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in payloads:
-        doc = json_text.parse(text)
-        alerts = doc.get("alerts") if isinstance(doc, dict) else None
-        # An element that is not an object keeps its place and never fires.
-        alerts = [a if isinstance(a, dict) else {} for a in alerts] if isinstance(alerts, list) else []
-        own = [{"status": a["status"] if type(a.get("status")) is str else None, "labels": _text_map(a.get("labels")), "annotations": _text_map(a.get("annotations"))} for a in alerts]
-        rows.append((isinstance(doc, dict), own))
-    return pd.DataFrame(rows, columns=["parse_ok", "alerts"])
+def _parse_payload(text: str | None) -> dict:
+    doc = json_text.parse(text)
+    alerts = doc.get("alerts") if isinstance(doc, dict) else None
+    # An element that is not an object keeps its place and never fires.
+    alerts = [a if isinstance(a, dict) else {} for a in alerts] if isinstance(alerts, list) else []
+    own = [
+        {
+            "status": a["status"] if type(a.get("status")) is str else None,
+            "labels": list(_text_map(a.get("labels")).items()),
+            "annotations": list(_text_map(a.get("annotations")).items()),
+        }
+        for a in alerts
+    ]
+    return {"parse_ok": isinstance(doc, dict), "alerts": own}
+
+
+def _parse_payloads(payloads: pa.Array) -> pa.Array:
+    """Parse a few texts at a time: as Python objects they take many times the memory
+    that they take in the result."""
+    parts = [payloads[i : i + PAYLOADS_AT_ONCE] for i in range(0, len(payloads), PAYLOADS_AT_ONCE)]
+    return pa.concat_arrays([pa.array([_parse_payload(text.as_py()) for text in part], PARSED) for part in parts] or [pa.array([], PARSED)])
 
 
 def parsed(payloads: DataFrame, col: str = "payload") -> DataFrame:
     """Add ``parse_ok`` (the text is a JSON object) and ``doc`` with its alerts."""
     ship_package(payloads.sparkSession)
-    return payloads.withColumn("doc", F.pandas_udf(_parse_payloads, PAYLOAD)(col)).withColumn("parse_ok", F.col("doc.parse_ok"))
+    return payloads.withColumn("doc", F.arrow_udf(_parse_payloads, PAYLOAD)(col)).withColumn("parse_ok", F.col("doc.parse_ok"))
 
 
 def reason_of(name: Column) -> Column:
@@ -157,7 +174,8 @@ def routing(payloads: DataFrame) -> DataFrame:
     a = a.select("payload_id", "received_at", "pos", "alertname", "severity", "team", receiver.alias("receiver"),
                  wait.alias("group_wait_s"), repeat.alias("repeat_interval_s"))
     group = [F.coalesce(F.col(c), F.lit("\u0000")).alias(f"_g_{c}") for c in ("alertname", "severity", "team")]
-    keyed = a.select("*", *group)
+    a = stored(a, "firing-alerts")  # parsed once for the decisions and the result
+    keyed = a.select("payload_id", "pos", "received_at", "repeat_interval_s", *group)
     ordered = keyed.repartition(*ROUTE_GROUP).sortWithinPartitions(*ROUTE_GROUP, F.col("received_at").asc_nulls_last(), "payload_id", "pos")
     flags = ordered.mapInPandas(_suppress_repeats, ROUTE_SCHEMA)
     return a.join(flags, ["payload_id", "pos"]).select(

@@ -83,3 +83,11 @@ def test_segments_are_summed_from_joint_counts(spark):
             own[at] += 1
             own[at + 1] += r["isFraud"]
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_deliveries_are_parsed_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(payloads, "PAYLOADS_AT_ONCE", 2)
+    texts = ['{"alerts": [{"status": "firing", "labels": {"a": "%d"}}]}' % i for i in range(5)]  # made up for the test
+    got = payloads._parse_payloads(pa.array([*texts, None])).to_pylist()
+    assert [g["parse_ok"] for g in got] == [True] * 5 + [False]
+    assert [g["alerts"][0]["labels"] for g in got[:5]] == [[("a", str(i))] for i in range(5)]
