@@ -64,6 +64,12 @@ def test_eras_are_compared_without_shuffling_transactions(spark, job, monkeypatc
     assert "Aggregate" not in plans[0]
 
 
+def test_approximate_fills_leave_nothing_cached(spark):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert pp.approx_impute_values(spark, data_dir("sf0.001")).count() > 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
 def test_segments_are_summed_from_joint_counts(spark):
     names = list("abcdefg")
     rows = pd.DataFrame([{n: None if (i + j) % 5 == 0 else str((i * (j + 1)) % 3) for j, n in enumerate(names)} for i in range(60)])
