@@ -11,7 +11,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from cardwatch.operators.patterns import segment_shift
-from cardwatch.operators.training import raw_features
+from cardwatch.operators.training import fitting_tasks, raw_features
 from cardwatch.plans import drift
 from cardwatch.plans import features as pf
 from cardwatch.plans import preprocess as pp
@@ -97,3 +97,9 @@ def test_deliveries_are_parsed_a_few_at_a_time(monkeypatch):
     got = payloads._parse_payloads(pa.array([*texts, None])).to_pylist()
     assert [g["parse_ok"] for g in got] == [True] * 5 + [False]
     assert [g["alerts"][0]["labels"] for g in got[:5]] == [[("a", str(i))] for i in range(5)]
+
+
+def test_trees_are_fitted_in_no_more_tasks_than_help():
+    assert fitting_tasks(5_000, 12) == 1
+    assert fitting_tasks(770_000, 12) == 12
+    assert fitting_tasks(50_000_000, 12) == 200
