@@ -10,6 +10,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from cardwatch.operators import training as tr
 from cardwatch.operators.patterns import segment_shift
 from cardwatch.operators.training import fitting_tasks, raw_features
 from cardwatch.plans import drift
@@ -103,3 +104,19 @@ def test_trees_are_fitted_in_no_more_tasks_than_help():
     assert fitting_tasks(5_000, 12) == 1
     assert fitting_tasks(770_000, 12) == 12
     assert fitting_tasks(50_000_000, 12) == 200
+
+
+def rows_by_task(df) -> list[int]:
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_transactions_of_one_file_are_prepared_by_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tr, "ROWS_PER_TASK", 100)
+    ids = spark.range(400, numPartitions=1).withColumnRenamed("id", "TransactionID")
+    ids.select("*", (F.col("TransactionID") * 7 % 90).alias("TransactionDT"), *[F.lit(1.5).alias(f"V{c}") for c in range(9)]).write.parquet(f"{tmp_path}/card_txn.parquet")
+    ids.where("TransactionID % 3 = 0").withColumn("DeviceType", F.lit("mobile")).write.parquet(f"{tmp_path}/txn_identity.parquet")
+    got, want = pp.split_merged(spark, str(tmp_path), spread=True), pp.split_merged(spark, str(tmp_path))
+    assert len(rows_by_task(got)) == 4 and max(rows_by_task(got)) < 200
+    assert got.columns == want.columns and got.count() == 400 and got.exceptAll(want).count() == 0
+    even = spark.range(400, numPartitions=4)
+    assert tr.dealt(even) is even
