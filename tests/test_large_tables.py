@@ -120,3 +120,16 @@ def test_transactions_of_one_file_are_prepared_by_all_cores(spark, tmp_path, mon
     assert got.columns == want.columns and got.count() == 400 and got.exceptAll(want).count() == 0
     even = spark.range(400, numPartitions=4)
     assert tr.dealt(even) is even
+
+
+def test_trees_are_fitted_by_all_cores_on_one_file(spark, monkeypatch):
+    monkeypatch.setattr(tr, "ROWS_PER_TASK", 100)
+    seen = []
+
+    class Fit:
+        def fit(self, rows):
+            seen.extend(rows_by_task(rows))
+
+    rows = spark.range(400, numPartitions=1).select(F.col("id").cast("double").alias("a"), (F.col("id") % 2).alias("isFraud"), F.lit(1.0).alias("weight"))
+    tr.fit_classifier(rows, ["a"], Fit())
+    assert sorted(seen) == [100] * 4
