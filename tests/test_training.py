@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from conftest import data_dir
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -40,3 +41,16 @@ def test_saved_model_and_preprocessing(spark, scratch_dir):
     assert len(rows) == len(want) == 20
     for r in rows:
         assert all(math.isclose(r[c], x, rel_tol=1e-9, abs_tol=1e-9) for c, x in zip(shared, want[r["request_id"]], strict=True))
+
+
+def test_requests_need_the_fit_but_not_the_inputs_of_all_transactions(spark, tmp_path, monkeypatch):
+    # A folder of its own, for which nothing has been saved.
+    d = str(tmp_path / "data")
+    (tmp_path / "data").symlink_to(data_dir("sf0.001"))
+    with monkeypatch.context() as m:
+        m.setattr(pt, "_write_inputs", lambda *_: pytest.fail("prepared all transactions"))
+        served = pt.serving_features(spark, d)
+        assert served.count() > 0
+    monkeypatch.setattr(tr, "fit", lambda *_: pytest.fail("fitted again"))
+    inputs = pt.read_inputs(spark, pt.inputs_folder(spark, d))[1]
+    assert inputs == [c for c in served.columns if c not in ("request_id", "item_pos")]
