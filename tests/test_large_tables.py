@@ -133,3 +133,7 @@ def test_trees_are_fitted_by_all_cores_on_one_file(spark, monkeypatch):
     rows = spark.range(400, numPartitions=1).select(F.col("id").cast("double").alias("a"), (F.col("id") % 2).alias("isFraud"), F.lit(1.0).alias("weight"))
     tr.fit_classifier(rows, ["a"], Fit())
     assert sorted(seen) == [100] * 4
+
+
+def test_forest_goes_on_from_the_nodes_that_rows_have_reached(spark):
+    assert tr.forest_preset().getCacheNodeIds()
